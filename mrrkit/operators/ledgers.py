@@ -94,11 +94,15 @@ def _invoices_by_month(invoices: DataFrame) -> DataFrame:
     )
 
 
+def keyed_spine(spine: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR) -> DataFrame:
+    """The spine with the invoice month each row is matched to (``lookup_month``)."""
+    return spine.withColumn("lookup_month", lookup_month(yearly_match))
+
+
 def _match_to_spine(
     spine: DataFrame, matches: DataFrame, yearly_match: str
 ) -> DataFrame:
-    keyed = spine.withColumn("lookup_month", lookup_month(yearly_match))
-    return left_match(keyed, matches, ["subscription_id", "lookup_month"])
+    return left_match(keyed_spine(spine, yearly_match), matches, ["subscription_id", "lookup_month"])
 
 
 def billed_ledger(
@@ -114,7 +118,14 @@ def billed_ledger(
     invoices in a month double that month's gross), and a month without one
     keeps a row with NULL invoice columns.  Invoice status is not filtered.
     """
-    ledger = _match_to_spine(month_spine(enriched, as_of), _invoices_by_month(invoices), yearly_match)
+    return billed_from_spine(month_spine(enriched, as_of), invoices, yearly_match)
+
+
+def billed_from_spine(
+    spine: DataFrame, invoices: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
+) -> DataFrame:
+    """The billed ledger over a given (possibly pre-filtered) spine."""
+    ledger = _match_to_spine(spine, _invoices_by_month(invoices), yearly_match)
     return ledger.select(
         *LEDGER_KEY_COLUMNS,
         strict_monthly("plan_price").alias("gross_monthly_amount"),
@@ -157,6 +168,16 @@ def collected_ledger(
     Matching works as in the billed ledger but against paid invoices only;
     cash belongs to the invoice's month, whatever the payment date.
     """
+    return collected_from_spine(month_spine(enriched, as_of), invoices, payments, yearly_match)
+
+
+def collected_from_spine(
+    spine: DataFrame,
+    invoices: DataFrame,
+    payments: DataFrame,
+    yearly_match: str = SUBSCRIPTION_YEAR,
+) -> DataFrame:
+    """The collected ledger over a given (possibly pre-filtered) spine."""
     paid = paid_invoices(collected_per_invoice(payments), invoices).select(
         "subscription_id",
         F.col("invoice_month").alias("lookup_month"),
@@ -164,7 +185,7 @@ def collected_ledger(
         "invoice_status",
         "collected_amount",
     )
-    ledger = _match_to_spine(month_spine(enriched, as_of), paid, yearly_match)
+    ledger = _match_to_spine(spine, paid, yearly_match)
     return ledger.select(
         *LEDGER_KEY_COLUMNS,
         strict_monthly("collected_amount").alias("collected_monthly_amount"),

@@ -15,7 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, INVOICE_MONTH, SUBSCRIPTION_YEAR
-from mrrkit.operators import billing, ledgers, movements, quality, reports
+from mrrkit.operators import (
+    approx,
+    billing,
+    chains,
+    ledgers,
+    movements,
+    quality,
+    reports,
+    restatements,
+    staging,
+)
 from mrrkit.sources.schemas import FRESHNESS_TABLES
 from mrrkit.sources.sinks import publish_table, publish_view
 from mrrkit.plans.workspace import Workspace
@@ -369,3 +379,39 @@ def grain_violations(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) ->
 def data_quality_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """All 77 declared checks with failure counts and pass/fail status."""
     return quality.quality_report(spark, _ws(spark, location, as_of).relations())
+
+
+# ---------------------------------------------------------------------------
+# Approximations, restatements and chains
+
+
+def approx_payment_percentiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate p50/p90/p99 of successful payment amounts per payment month."""
+    return approx.approx_payment_percentiles(_ws(spark, location).staged("payments"))
+
+
+def collected_mrr_restatements(
+    spark: SparkSession,
+    location: str,
+    as_of=DEFAULT_AS_OF,
+    cutoff: dt.datetime = restatements.DEFAULT_CUTOFF,
+) -> DataFrame:
+    """Collected MRR cells changed by invoice or payment rows loaded after ``cutoff``."""
+    ws = _ws(spark, location, as_of)
+    early_invoices = staging.stage(restatements.loaded_by(ws.raw("invoices"), cutoff), "invoices")
+    early_payments = staging.stage(restatements.loaded_by(ws.raw("payments"), cutoff), "payments")
+    before = reports.collected_mrr(ws.collected(early_invoices, early_payments))
+    after = reports.collected_mrr(ws.collected())
+    return restatements.restatements(before, after, "collected_mrr")
+
+
+def subscription_chains(spark: SparkSession, location: str) -> DataFrame:
+    """Each subscription's succession chain and the chain's size."""
+    return chains.subscription_chains(_ws(spark, location).enriched())
+
+
+def subscription_chain_summary(spark: SparkSession, location: str) -> DataFrame:
+    """One summary row per succession chain."""
+    ws = _ws(spark, location)
+    enriched = ws.enriched()
+    return chains.chain_summary(chains.subscription_chains(enriched), enriched)

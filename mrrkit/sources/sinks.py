@@ -13,6 +13,7 @@ progress) they go under the cluster's shared folder, read from the session's
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,37 @@ def default_output_root(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/mrrkit_tables"
 
 
+def state_folder(spark: SparkSession, job: str, location: str) -> str:
+    """A stable folder for one job's stored state over one source location.
+
+    Stored state (incrementally merged tables, stream logs and stream
+    checkpoints) must survive between runs, so it lives in the shared
+    folder under a name derived from the job and the source it reads.
+    """
+    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/mrrkit_state/{job}/{digest}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset at ``path`` was fully written (its job committed)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose ``df`` as a temporary view that is recomputed on each read."""
     df.createOrReplaceTempView(name)
@@ -82,3 +114,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    Spark's dynamic partition overwrite stages the new files and swaps in
+    each touched partition at job commit; other partitions stay as they are.
+    Rewriting a partition from its full inputs is idempotent, which makes it
+    safe to repeat after a failure.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
