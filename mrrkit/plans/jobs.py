@@ -415,3 +415,31 @@ def subscription_chain_summary(spark: SparkSession, location: str) -> DataFrame:
     ws = _ws(spark, location)
     enriched = ws.enriched()
     return chains.chain_summary(chains.subscription_chains(enriched), enriched)
+
+
+# ---------------------------------------------------------------------------
+# Forecast and churn propensity
+
+
+def mrr_forecast(
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window: int = 24, horizon: int = 12
+) -> DataFrame:
+    """Linear-trend forecast of gross, net and collected MRR per product."""
+    from mrrkit.operators import forecast
+
+    ws = _ws(spark, location, as_of)
+    history = forecast.product_history(ws.billed(), ws.collected())
+    return forecast.mrr_forecast(history, as_of, window, horizon)
+
+
+def churn_propensity(
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, horizon_months: int = 6
+) -> DataFrame:
+    """Cancellation probability of each subscription live at ``as_of``."""
+    from mrrkit.operators import propensity
+
+    ws = _ws(spark, location, as_of)
+    return propensity.churn_propensity(
+        ws.enriched(), ws.staged("invoices"), ws.staged("payments"), ws.raw("customers"),
+        as_of, horizon_months,
+    )

@@ -95,6 +95,34 @@ def _total(cells: DataFrame) -> int:
     return int(cells.agg(F.coalesce(F.sum("ledger_rows"), F.lit(0))).first()[0])
 
 
+def _refresh_counts_sql() -> str:
+    """Reference SQL (DuckDB) for the row counts a refresh reports."""
+    from mrrkit.operators.ledgers import ledger_ctes
+    from mrrkit.operators.movements import movement_ctes, mrr_movements_cte
+
+    dims = ", ".join(DIMS)
+    parts = [f"SELECT 'stage_{t}' AS output_name, 'view' AS kind, count(*) AS row_count FROM {t}"
+             for t in RAW_TABLES]
+    parts += [
+        "SELECT 'enrich_subscriptions', 'view', count(*) FROM enriched",
+        "SELECT 'billed_ledger', 'view', count(*) FROM billed",
+        "SELECT 'collected_ledger', 'view', count(*) FROM collected",
+        "SELECT 'movement_events', 'table', count(*) FROM events",
+        f"SELECT 'gross_mrr', 'table', count(*) FROM (SELECT DISTINCT {dims} FROM billed)",
+        f"SELECT 'net_mrr', 'table', count(*) FROM (SELECT DISTINCT {dims} FROM billed)",
+        f"SELECT 'collected_mrr', 'table', count(*) FROM (SELECT DISTINCT {dims} FROM collected)",
+        "SELECT 'mrr_movements', 'table', count(*) FROM movements",
+    ]
+    union = "\nUNION ALL\n".join(parts)
+    return f"""WITH {ledger_ctes()},
+{movement_ctes()},
+{mrr_movements_cte()}
+{union}"""
+
+
+REFRESH_REVENUE_MARTS_SQL = _refresh_counts_sql()
+
+
 def read_marts(spark: SparkSession, output_root: str) -> dict[str, DataFrame]:
     """Scans of the five stored tables of a refresh, reports in their documented order."""
     root = output_root.rstrip("/")
