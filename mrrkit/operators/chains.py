@@ -18,17 +18,20 @@ as joins and grouped minimums:
 Labels only decrease and always name a member of the component, so the
 fixpoint labels every member with the component's smallest subscription_id.
 Jumping shortens long chains geometrically instead of one step per round.
-Every round is checkpointed to the shared checkpoint folder, which cuts the
-lineage and survives lost executors.  Subscriptions that touch no junction
+Every round is written as a table in the shared folder, which cuts the
+lineage and survives lost executors; a round's files are removed once the
+next round has been written.  Subscriptions that touch no junction
 never enter the loop.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.sources.sinks import cut_lineage
+from mrrkit.sources.sinks import cut_lineage, remove_folder, shared_folder
 
 MAX_ROUNDS = 200
 
@@ -50,11 +53,14 @@ def succession_edges(enriched: DataFrame) -> DataFrame:
 
 def chain_labels(enriched: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(subscription_id, chain_id) for every subscription that touches a junction."""
-    edges = cut_lineage(succession_edges(enriched))
+    spark = enriched.sparkSession
+    base = f"{shared_folder(spark)}/mrrkit_cuts/chains-{uuid.uuid4().hex}"
+    edges = cut_lineage(succession_edges(enriched), f"{base}/edges")
     labels = cut_lineage(
-        edges.select("subscription_id").distinct().withColumn("label", F.col("subscription_id"))
+        edges.select("subscription_id").distinct().withColumn("label", F.col("subscription_id")),
+        f"{base}/round-0",
     )
-    for _ in range(max_rounds):
+    for step in range(1, max_rounds + 1):
         junction = (
             edges.join(labels, "subscription_id")
             .groupBy("customer_id", "day")
@@ -78,8 +84,11 @@ def chain_labels(enriched: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
                 "subscription_id",
                 F.least("label", F.coalesce("jumped", "label")).alias("label"),
                 "old",
-            )
+            ),
+            f"{base}/round-{step}",
         )
+        # The previous round is no longer read by anything: drop its files.
+        remove_folder(spark, f"{base}/round-{step - 1}")
         changed = new.where(F.col("label") != F.col("old")).limit(1).count()
         labels = new.select("subscription_id", "label")
         if changed == 0:

@@ -252,44 +252,114 @@ def declared_checks(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+_CHECK_ROW = "table_name string, check_type string, column_names string, value string"
+
+
+def _value_check_rows(table: str, df: DataFrame) -> DataFrame | None:
+    """(table, check, column, value) rows for every not-null, unique and accepted check.
+
+    Not-null checks emit one row per NULL cell (value ''); unique checks one
+    row per non-NULL value; accepted-values checks one row per value outside
+    the domain.
+    """
+    items = []
+    for c in NOT_NULL_CHECKS.get(table, []):
+        items.append(("not_null", c, F.when(F.col(c).isNull(), F.lit(""))))
+    for c in UNIQUE_CHECKS.get(table, []):
+        items.append(("unique", c, _as_text(df, c)))
+    for (t, c), values in ACCEPTED_VALUES.items():
+        if t == table:
+            items.append(("accepted_values", c,
+                          F.when(~F.col(c).isin(values), F.col(c).cast("string"))))
+    if not items:
+        return None
+    cells = F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("check_type"),
+                 F.lit(c).alias("column_names"), value.alias("value"))
+        for kind, c, value in items
+    ])
+    return df.select(F.explode(cells).alias("r")).select("r.*").where(F.col("value").isNotNull())
+
+
 def quality_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per declared check with its failure count and pass/fail status."""
-    failures = _union(
-        [
-            null_violations(relations).groupBy("table_name", "column_name").count()
-            .select("table_name", F.lit("not_null").alias("check_type"),
-                    F.col("column_name").alias("column_names"), "count"),
-            duplicate_key_values(relations).groupBy("table_name", "column_name").count()
-            .select("table_name", F.lit("unique").alias("check_type"),
-                    F.col("column_name").alias("column_names"), "count"),
-            accepted_value_violations(relations).groupBy("table_name", "column_name").count()
-            .select("table_name", F.lit("accepted_values").alias("check_type"),
-                    F.col("column_name").alias("column_names"), "count"),
-            orphan_references(relations).groupBy("table_name", "column_name").count()
-            .select("table_name", F.lit("relationships").alias("check_type"),
-                    F.col("column_name").alias("column_names"), "count"),
-            grain_violations(relations).groupBy("table_name").count()
-            .join(_combination_names(spark), "table_name")
-            .select("table_name", F.lit("unique_combination").alias("check_type"),
-                    "column_names", "count"),
-        ]
+    """One row per declared check with its failure count and pass/fail status.
+
+    Only counts are needed here, so whole families of checks share one
+    shuffle instead of one per check:
+
+    * not-null, unique and accepted-values checks of every relation are
+      stacked as (table, check, column, value) rows and counted in one
+      aggregation;
+    * the grain checks are one aggregation over the stacked key tuples;
+    * the relationship checks are one aggregation over the stacked child
+      keys (reduced to row counts per key) and parent keys: a child key
+      whose group has no parent row is an orphan.  A child whose grain is
+      also checked reuses that aggregation, so each ledger is computed once.
+    """
+    stacked = [rows for table in relations
+               if (rows := _value_check_rows(table, relations[table])) is not None]
+    per_value = _union(stacked).groupBy("table_name", "check_type", "column_names", "value").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    counted = F.when(F.col("check_type") == "not_null", F.col("n")).when(
+        F.col("check_type") == "unique", (F.col("n") > 1).cast("long")
+    ).otherwise(F.lit(1))
+    value_failures = per_value.groupBy("table_name", "check_type", "column_names").agg(
+        F.sum(counted).alias("failures")
+    )
+
+    tuples = _union([
+        relations[t].select(
+            F.lit(t).alias("table_name"), F.col(a).cast("bigint").alias("k1"),
+            _as_text(relations[t], b).alias("k2"),
+        )
+        for t, (a, b) in UNIQUE_COMBINATIONS
+    ]).groupBy("table_name", "k1", "k2").agg(F.count(F.lit(1)).alias("n"))
+    names = {t: ",".join(cols) for t, cols in UNIQUE_COMBINATIONS}
+    grain_failures = tuples.groupBy("table_name").agg(
+        F.count_if(F.col("n") > 1).alias("failures")
+    ).select(
+        "table_name", F.lit("unique_combination").alias("check_type"),
+        F.create_map(*[x for t, c in names.items() for x in (F.lit(t), F.lit(c))])[
+            F.col("table_name")].alias("column_names"),
+        "failures",
+    )
+
+    grain_first_keys = {t: cols[0] for t, cols in UNIQUE_COMBINATIONS}
+    sides = []
+    for i, (child, column, parent, key) in enumerate(RELATIONSHIPS):
+        if grain_first_keys.get(child) == column:
+            child_keys = tuples.where(F.col("table_name") == child).select(
+                F.col("k1").alias("key"), "n")
+        else:
+            child_keys = relations[child].groupBy(F.col(column).cast("bigint").alias("key")).agg(
+                F.count(F.lit(1)).alias("n"))
+        sides.append(child_keys.where(F.col("key").isNotNull()).select(
+            F.lit(i).alias("check"), "key", "n", F.lit(False).alias("is_parent")))
+        sides.append(relations[parent].select(
+            F.lit(i).alias("check"), F.col(key).cast("bigint").alias("key"),
+            F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("is_parent")))
+    per_key = _union(sides).groupBy("check", "key").agg(
+        F.sum("n").alias("n"), F.bool_or("is_parent").alias("has_parent"))
+    orphan_counts = per_key.where(~F.col("has_parent")).groupBy("check").agg(
+        F.sum("n").alias("failures"))
+    check_names = spark.createDataFrame(
+        [(i, child, column) for i, (child, column, _, _) in enumerate(RELATIONSHIPS)],
+        "check int, table_name string, column_names string",
     )
+    relationship_failures = orphan_counts.join(check_names, "check").select(
+        "table_name", F.lit("relationships").alias("check_type"), "column_names", "failures")
+
     keys = ["table_name", "check_type", "column_names"]
+    failures = _union([value_failures, grain_failures, relationship_failures])
     return (
         declared_checks(spark)
         .join(failures, keys, "left")
-        .select(*keys, F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("failures"))
+        .select(*keys, F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
     )
 
 
-def _combination_names(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [(t, ",".join(cols)) for t, cols in UNIQUE_COMBINATIONS],
-        "table_name string, column_names string",
-    )
-
-
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

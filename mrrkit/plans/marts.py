@@ -13,9 +13,10 @@ it.  The rebuild is deterministic, so a second run on the same inputs gives
 the same outputs.
 
 Cost: the gross and net reports come from one aggregation of the billed
-ledger, checkpointed (it holds one row per month and plan), and the ledger
-row counts are summed from the same aggregates, so each ledger is computed
-once for the tables and its count.
+ledger, written once to the shared folder (it holds one row per month and
+plan); the ledger row counts are summed from the same aggregates, so each
+ledger is computed once for its tables and its count.  All row counts are
+collected in a single job.
 """
 
 from __future__ import annotations
@@ -44,17 +45,14 @@ def refresh_revenue_marts(
 ) -> DataFrame:
     """Rebuild every view and table; return (output_name, kind, row_count) per output."""
     ws = Workspace(spark, location, as_of, yearly_match, output_root)
-    counts: list[tuple[str, str, int]] = []
-
+    views: dict[str, DataFrame] = {}
     for table in RAW_TABLES:
-        view = f"stage_{table}"
-        publish_view(ws.staged(table), view)
-        counts.append((view, "view", spark.table(view).count()))
-    publish_view(ws.enriched(), "enrich_subscriptions")
-    counts.append(("enrich_subscriptions", "view", spark.table("enrich_subscriptions").count()))
+        views[f"stage_{table}"] = publish_view(ws.staged(table), f"stage_{table}")
+    views["enrich_subscriptions"] = publish_view(ws.enriched(), "enrich_subscriptions")
     publish_view(ws.billed(), "billed_ledger")
     publish_view(ws.collected(), "collected_ledger")
 
+    # One aggregation per ledger feeds both its reports and its row count.
     billed_cells = cut_lineage(
         spark.table("billed_ledger").groupBy(*DIMS).agg(
             F.sum("gross_monthly_amount").alias("gross_mrr"),
@@ -68,8 +66,6 @@ def refresh_revenue_marts(
             F.count(F.lit(1)).alias("ledger_rows"),
         )
     )
-    counts.append(("billed_ledger", "view", _total(billed_cells)))
-    counts.append(("collected_ledger", "view", _total(collected_cells)))
 
     events = publish_table(ws.events(), ws.output_path("movement_events"))
     written = {
@@ -85,14 +81,30 @@ def refresh_revenue_marts(
             movements.mrr_movements(events), ws.output_path("mrr_movements")
         ),
     }
-    for name in TABLES:
-        counts.append((name, "table", written[name].count()))
-
-    return spark.createDataFrame(counts, "output_name string, kind string, row_count bigint")
-
 
-def _total(cells: DataFrame) -> int:
-    return int(cells.agg(F.coalesce(F.sum("ledger_rows"), F.lit(0))).first()[0])
+    # All row counts in one job: a union of one-row aggregates.
+    counts = [_count(df, name, "view") for name, df in views.items()]
+    counts += [
+        billed_cells.agg(F.sum("ledger_rows").alias("row_count")).select(
+            F.lit("billed_ledger").alias("output_name"), F.lit("view").alias("kind"), "row_count"),
+        collected_cells.agg(F.sum("ledger_rows").alias("row_count")).select(
+            F.lit("collected_ledger").alias("output_name"), F.lit("view").alias("kind"),
+            "row_count"),
+    ]
+    counts += [_count(written[name], name, "table") for name in TABLES]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    rows = out.select(
+        "output_name", "kind", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
+    ).collect()
+    return spark.createDataFrame(rows, "output_name string, kind string, row_count bigint")
+
+
+def _count(df: DataFrame, name: str, kind: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("output_name"), F.lit(kind).alias("kind"), "row_count"
+    )
 
 
 def _refresh_counts_sql() -> str:

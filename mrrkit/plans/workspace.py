@@ -33,6 +33,13 @@ class Workspace:
         self.as_of = as_date(as_of)
         self.yearly_match = yearly_match
         self._output_root = output_root
+        self._memo: dict[str, DataFrame] = {}
+
+    def _once(self, key: str, build) -> DataFrame:
+        """Build a relation once per workspace; later uses share the same plan."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     @property
     def output_root(self) -> str:
@@ -45,10 +52,10 @@ class Workspace:
 
     # raw and staged tables ------------------------------------------------
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.location, name)
+        return self._once(f"raw:{name}", lambda: read_source(self.spark, self.location, name))
 
     def staged(self, name: str) -> DataFrame:
-        return stage(self.raw(name), name)
+        return self._once(f"staged:{name}", lambda: stage(self.raw(name), name))
 
     def all_raw(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in RAW_TABLES}
@@ -58,26 +65,30 @@ class Workspace:
 
     # intermediates ----------------------------------------------------------
     def enriched(self) -> DataFrame:
-        return ledgers.enrich_subscriptions(self.staged("subscriptions"), self.staged("plans"))
+        return self._once("enriched", lambda: ledgers.enrich_subscriptions(
+            self.staged("subscriptions"), self.staged("plans")))
 
     def spine(self) -> DataFrame:
-        return ledgers.month_spine(self.enriched(), self.as_of)
+        return self._once("spine", lambda: ledgers.month_spine(self.enriched(), self.as_of))
 
     def billed(self, invoices: DataFrame | None = None) -> DataFrame:
-        inv = self.staged("invoices") if invoices is None else invoices
-        return ledgers.billed_ledger(self.enriched(), inv, self.as_of, self.yearly_match)
+        if invoices is not None:
+            return ledgers.billed_from_spine(self.spine(), invoices, self.yearly_match)
+        return self._once("billed", lambda: ledgers.billed_from_spine(
+            self.spine(), self.staged("invoices"), self.yearly_match))
 
     def collected(
         self, invoices: DataFrame | None = None, payments: DataFrame | None = None
     ) -> DataFrame:
-        inv = self.staged("invoices") if invoices is None else invoices
-        pay = self.staged("payments") if payments is None else payments
-        return ledgers.collected_ledger(
-            self.enriched(), inv, pay, self.as_of, self.yearly_match
-        )
+        if invoices is not None or payments is not None:
+            inv = self.staged("invoices") if invoices is None else invoices
+            pay = self.staged("payments") if payments is None else payments
+            return ledgers.collected_from_spine(self.spine(), inv, pay, self.yearly_match)
+        return self._once("collected", lambda: ledgers.collected_from_spine(
+            self.spine(), self.staged("invoices"), self.staged("payments"), self.yearly_match))
 
     def events(self) -> DataFrame:
-        return movements.movement_events(self.enriched())
+        return self._once("events", lambda: movements.movement_events(self.enriched()))
 
     def relations(self) -> dict[str, DataFrame]:
         """Staged views plus the derived relations the data checks look at."""

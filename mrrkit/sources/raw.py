@@ -4,6 +4,16 @@ A source location is a folder (local, HDFS or object store) holding one
 Parquet dataset per raw table, ``<location>/<name>.parquet``; each dataset may
 be a single file or a folder of part files.  Tables are always read with their
 declared schema so column pruning and filter pushdown reach the Parquet scan.
+
+A scan is split by files and row groups.  A table written as a few large row
+groups yields fewer scan tasks than the cluster has cores, and then every
+step before the first shuffle (the month explode, broadcast joins, partial
+aggregates) runs on those few tasks.  ``spread_scan=True`` spreads such a
+scan over the cluster's default parallelism with a round-robin repartition;
+tables that already split into enough tasks, and small ones, are left as
+they are.  It is off by default: for inputs of a few megabytes the extra
+shuffle costs more than the parallelism gains, and large inputs are already
+split.
 """
 
 from __future__ import annotations
@@ -12,16 +22,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.sources.schemas import RAW_SCHEMAS
 
+# Below this size a table is read as it is; spreading it would cost more
+# than it saves.
+SPREAD_MIN_BYTES = 1 << 20
+
 
 def source_path(location: str, name: str) -> str:
     return f"{location.rstrip('/')}/{name}.parquet"
 
 
-def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
+def _total_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def spread(df: DataFrame, path: str) -> DataFrame:
+    """Repartition an under-split scan of a non-trivial table over the default parallelism."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if _total_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
+    return df.repartition(target)
+
+
+def read_source(
+    spark: SparkSession, location: str, name: str, spread_scan: bool = False
+) -> DataFrame:
     """Scan one of the nine named raw tables with its declared schema."""
     if name not in RAW_SCHEMAS:
         raise ValueError(f"unknown raw table {name!r}; expected one of {sorted(RAW_SCHEMAS)}")
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(source_path(location, name))
+    path = source_path(location, name)
+    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    return spread(df, path) if spread_scan else df
 
 
 class RawTables:

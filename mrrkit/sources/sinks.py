@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -106,14 +107,27 @@ def publish_table(
     return df.sparkSession.read.parquet(path)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+def cut_lineage(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and return a scan of it.
 
-    A reliable checkpoint survives lost executors, unlike a local checkpoint
-    or a cache.
+    The scan has no lineage back to ``df``'s inputs, and its files live in
+    the shared folder, so it survives lost executors (unlike a local
+    checkpoint or a cache).  Writing a table computes ``df`` once; an eager
+    ``checkpoint()`` computes it twice, once to count and once to write.
+    ``folder`` defaults to a fresh folder under ``<shared>/mrrkit_cuts``.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if folder is None:
+        folder = f"{shared_folder(spark)}/mrrkit_cuts/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
