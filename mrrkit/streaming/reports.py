@@ -2,8 +2,11 @@
 
 Invoices or payments arrive as a stream; subscriptions and plans are
 tables.  A late invoice or payment restates the report cells of the months
-it feeds, so the stored report is partitioned by ``billing_month`` and each
-micro-batch rewrites only the months it touches:
+it feeds, so the stored report is partitioned by month and each micro-batch
+rewrites only the partitions of the months it touches.  Partitions are a
+fixed number of month buckets (``month_bucket``), not single months: far
+future stop dates (a 9999-12-31 sentinel spans about 96,000 months) would
+otherwise make one folder per month.
 
 1. The batch's rows are appended to a received-rows log, partitioned by
    batch id.  Replaying a batch after a failure rewrites the same partition,
@@ -11,10 +14,11 @@ micro-batch rewrites only the months it touches:
 2. The months the batch feeds are found by matching its rows to the spine of
    the subscriptions they belong to (monthly: the invoice month; yearly: the
    twelve months of that subscription year).
-3. Those months are recomputed in full from everything received so far and
-   swapped in with dynamic partition overwrite.  The result of a month is
-   the batch report's result for it, so after the whole stream the stored
-   report equals the batch report over all rows.
+3. Every month of the touched buckets is recomputed in full from everything
+   received so far, and the buckets are swapped in with dynamic partition
+   overwrite.  The result of a month is the batch report's result for it,
+   so after the whole stream the stored report equals the batch report over
+   all rows.
 
 Progress (which source files were processed) is kept in the stream's
 checkpoint under the job's state folder; a restarted stream resumes from the
@@ -36,6 +40,15 @@ from mrrkit.operators.reports import DIMS
 from mrrkit.operators.staging import STAGED_COLUMNS, stage
 from mrrkit.sources.sinks import committed, overwrite_partitions, path_exists
 
+MONTH_BUCKETS = 64
+
+
+def month_bucket(month: F.Column | str, buckets: int = MONTH_BUCKETS) -> F.Column:
+    """Partition bucket of a month start: months since year 0, modulo ``buckets``."""
+    m = F.col(month) if isinstance(month, str) else month
+    return F.pmod(F.year(m) * 12 + F.month(m) - 1, F.lit(buckets))
+
+
 REPORT_SCHEMAS = {
     "net_mrr": T.StructType(
         [
@@ -45,6 +58,7 @@ REPORT_SCHEMAS = {
             T.StructField("billing_type", T.StringType()),
             T.StructField("net_mrr", T.DoubleType()),
             T.StructField("billing_month", T.DateType()),
+            T.StructField("month_bucket", T.IntegerType()),
         ]
     ),
     "collected_mrr": T.StructType(
@@ -55,6 +69,7 @@ REPORT_SCHEMAS = {
             T.StructField("billing_type", T.StringType()),
             T.StructField("collected_mrr", T.DoubleType()),
             T.StructField("billing_month", T.DateType()),
+            T.StructField("month_bucket", T.IntegerType()),
         ]
     ),
 }
@@ -122,8 +137,9 @@ class RestatingReport:
         return reports.collected_mrr(ledger)
 
     def _write(self, report: DataFrame) -> None:
-        columns = [f.name for f in REPORT_SCHEMAS[self.measure].fields]
-        overwrite_partitions(report.select(*columns), self.report_path, ["billing_month"])
+        columns = [f.name for f in REPORT_SCHEMAS[self.measure].fields if f.name != "month_bucket"]
+        bucketed = report.select(*columns, month_bucket("billing_month").alias("month_bucket"))
+        overwrite_partitions(bucketed, self.report_path, ["month_bucket"])
 
     def initialize(self) -> None:
         """Write every report cell from the rows received so far, once."""
@@ -165,10 +181,12 @@ class RestatingReport:
                 logged.withColumn("batch_id", F.lit(batch_id).cast("long")), self.log_path,
                 ["batch_id"],
             )
-            # The touched months are a handful of rows; the semi join keeps
-            # the recomputation to those months' partitions.
-            months = self._touched_months(staged)
-            spine = self._spine().join(months, "billing_month", "left_semi")
+            # The touched buckets are at most MONTH_BUCKETS rows; the semi
+            # join keeps the recomputation to those buckets' months.
+            buckets = self._touched_months(staged).select(
+                month_bucket("billing_month").alias("month_bucket")).distinct()
+            spine = self._spine().withColumn("month_bucket", month_bucket("billing_month"))
+            spine = spine.join(buckets, "month_bucket", "left_semi").drop("month_bucket")
             self._write(self._report_for(spine))
         finally:
             staged.unpersist()
