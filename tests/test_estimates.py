@@ -51,7 +51,7 @@ def test_approx_percentiles_within_one_percent_of_rank(ws):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == v]
             assert positions, "the estimate must be a value of the month"
-            assert min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
+            assert min(abs(p - target) for p in positions) <= 0.01 * n
 
 
 def test_forecast_matches_least_squares(spark, ws):
