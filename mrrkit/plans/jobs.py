@@ -3,8 +3,8 @@
 Every job takes ``(spark, location)`` plus keyword parameters with the
 documented defaults (``as_of`` 2026-12-31 and so on).  Jobs whose output is a
 stored report write it as a Parquet table under ``output_root`` (by default
-``<spark.checkpoint.dir>/mrrkit_tables``), replacing it in full, and return a
-scan of what was written.  Jobs whose output is a view publish it under its
+``<spark.checkpoint.dir>/mrrkit_tables/<job>/<source digest>``), replacing it
+in full, and return a scan of what was written.  Jobs whose output is a view publish it under its
 name and return it.
 """
 
@@ -31,8 +31,9 @@ from mrrkit.sources.sinks import publish_table, publish_view
 from mrrkit.plans.workspace import Workspace
 
 
-def _ws(spark, location, as_of=DEFAULT_AS_OF, yearly_match=SUBSCRIPTION_YEAR, output_root=None):
-    return Workspace(spark, location, as_of, yearly_match, output_root)
+def _ws(spark, location, as_of=DEFAULT_AS_OF, yearly_match=SUBSCRIPTION_YEAR, output_root=None,
+        job="tables"):
+    return Workspace(spark, location, as_of, yearly_match, output_root, job)
 
 
 def _view(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -114,7 +115,7 @@ def gross_mrr(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output_root: str | None = None
 ) -> DataFrame:
     """Gross MRR report, written as a table, oldest month first."""
-    ws = _ws(spark, location, as_of, output_root=output_root)
+    ws = _ws(spark, location, as_of, output_root=output_root, job="gross_mrr")
     stored = publish_table(reports.gross_mrr(ws.billed()), ws.output_path("gross_mrr"))
     return reports.oldest_first(stored)
 
@@ -123,7 +124,7 @@ def net_mrr(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output_root: str | None = None
 ) -> DataFrame:
     """Net MRR report (yearly invoices matched by subscription year), written as a table."""
-    ws = _ws(spark, location, as_of, output_root=output_root)
+    ws = _ws(spark, location, as_of, output_root=output_root, job="net_mrr")
     stored = publish_table(reports.net_mrr(ws.billed()), ws.output_path("net_mrr"))
     return reports.oldest_first(stored)
 
@@ -138,7 +139,7 @@ def collected_mrr(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output_root: str | None = None
 ) -> DataFrame:
     """Collected MRR report, written as a table, newest month first."""
-    ws = _ws(spark, location, as_of, output_root=output_root)
+    ws = _ws(spark, location, as_of, output_root=output_root, job="collected_mrr")
     stored = publish_table(reports.collected_mrr(ws.collected()), ws.output_path("collected_mrr"))
     return reports.newest_first(stored)
 
@@ -252,7 +253,7 @@ def movement_events(
     spark: SparkSession, location: str, output_root: str | None = None
 ) -> DataFrame:
     """All movement events, written as a table replaced in full."""
-    ws = _ws(spark, location, output_root=output_root)
+    ws = _ws(spark, location, output_root=output_root, job="movement_events")
     return publish_table(ws.events(), ws.output_path("movement_events"))
 
 
@@ -260,7 +261,7 @@ def mrr_movements(
     spark: SparkSession, location: str, output_root: str | None = None
 ) -> DataFrame:
     """Movements report: events table written first, then the pivoted report."""
-    ws = _ws(spark, location, output_root=output_root)
+    ws = _ws(spark, location, output_root=output_root, job="mrr_movements")
     events = publish_table(ws.events(), ws.output_path("movement_events"))
     return publish_table(movements.mrr_movements(events), ws.output_path("mrr_movements"))
 

@@ -44,7 +44,7 @@ def refresh_revenue_marts(
     yearly_match: str = SUBSCRIPTION_YEAR,
 ) -> DataFrame:
     """Rebuild every view and table; return (output_name, kind, row_count) per output."""
-    ws = Workspace(spark, location, as_of, yearly_match, output_root)
+    ws = Workspace(spark, location, as_of, yearly_match, output_root, job="revenue_marts")
     views: dict[str, DataFrame] = {}
     for table in RAW_TABLES:
         views[f"stage_{table}"] = publish_view(ws.staged(table), f"stage_{table}")

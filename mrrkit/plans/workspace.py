@@ -27,12 +27,14 @@ class Workspace:
         as_of: dt.date | str = DEFAULT_AS_OF,
         yearly_match: str = SUBSCRIPTION_YEAR,
         output_root: str | None = None,
+        job: str = "tables",
     ):
         self.spark = spark
         self.location = location
         self.as_of = as_date(as_of)
         self.yearly_match = yearly_match
         self._output_root = output_root
+        self.job = job
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, key: str, build) -> DataFrame:
@@ -44,7 +46,7 @@ class Workspace:
     @property
     def output_root(self) -> str:
         if self._output_root is None:
-            self._output_root = default_output_root(self.spark)
+            self._output_root = default_output_root(self.spark, self.job, self.location)
         return self._output_root
 
     def output_path(self, name: str) -> str:

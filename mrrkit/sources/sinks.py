@@ -53,8 +53,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_folder(spark))
 
 
-def default_output_root(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/mrrkit_tables"
+def _digest(location: str) -> str:
+    return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+
+
+def default_output_root(spark: SparkSession, job: str = "tables", location: str = "") -> str:
+    """Where a job stores its tables unless told otherwise.
+
+    Tables are namespaced by job and source location, so two jobs that write a
+    table of the same name (a report and the full mart refresh, say) never
+    replace each other's files, while a rerun of one job over one source
+    replaces its own tables in place.
+    """
+    return f"{shared_folder(spark)}/mrrkit_tables/{job}/{_digest(location)}"
 
 
 def state_folder(spark: SparkSession, job: str, location: str) -> str:
@@ -64,8 +75,7 @@ def state_folder(spark: SparkSession, job: str, location: str) -> str:
     checkpoints) must survive between runs, so it lives in the shared
     folder under a name derived from the job and the source it reads.
     """
-    digest = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/mrrkit_state/{job}/{digest}"
+    return f"{shared_folder(spark)}/mrrkit_state/{job}/{_digest(location)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -8,15 +8,17 @@ fixed number of month buckets (``month_bucket``), not single months: far
 future stop dates (a 9999-12-31 sentinel spans about 96,000 months) would
 otherwise make one folder per month.
 
-1. The batch's rows are appended to a received-rows log, partitioned by
-   batch id.  Replaying a batch after a failure rewrites the same partition,
-   so no row is ever counted twice.
+1. The batch's rows are appended to a received-rows log, partitioned by the
+   month bucket of their invoice month and by batch id.  Replaying a batch
+   after a failure rewrites the same partitions, so no row is ever counted
+   twice.
 2. The months the batch feeds are found by matching its rows to the spine of
    the subscriptions they belong to (monthly: the invoice month; yearly: the
    twelve months of that subscription year).
-3. Every month of the touched buckets is recomputed in full from everything
-   received so far, and the buckets are swapped in with dynamic partition
-   overwrite.  The result of a month is the batch report's result for it,
+3. Every month of the touched buckets is recomputed in full from the
+   received rows that can feed it (the log buckets of the same months, and of
+   the eleven months before them for yearly plans), and the buckets are
+   swapped in with dynamic partition overwrite.  The result of a month is the batch report's result for it,
    so after the whole stream the stored report equals the batch report over
    all rows.
 
@@ -115,25 +117,60 @@ class RestatingReport:
     def _log_schema(self) -> T.StructType:
         fields = [T.StructField(dst, _staged_type(self._log_table, dst))
                   for _, dst in STAGED_COLUMNS[self._log_table]]
-        return T.StructType(fields + [T.StructField("batch_id", T.LongType())])
+        return T.StructType(fields + [
+            T.StructField("invoice_bucket", T.IntegerType()),
+            T.StructField("batch_id", T.LongType()),
+        ])
 
-    def received(self) -> DataFrame:
-        """Every staged row received so far (empty before the first batch)."""
+    def received(self, invoice_buckets: list[int] | None = None) -> DataFrame:
+        """Staged rows received so far, optionally only those of some invoice-month buckets.
+
+        The log is partitioned by the month bucket of the invoice month, so
+        a bucket filter prunes whole folders.  A payment is logged once per
+        distinct bucket of its invoice's rows; within one bucket every
+        payment of an invoice is present, so per-invoice sums are taken per
+        bucket and any one bucket's sum is the invoice's total.
+        """
         schema = self._log_schema()
         if path_exists(self.spark, self.log_path):
-            return self.spark.read.schema(schema).parquet(self.log_path).drop("batch_id")
-        return self.spark.createDataFrame([], schema).drop("batch_id")
+            rows = self.spark.read.schema(schema).parquet(self.log_path)
+        else:
+            rows = self.spark.createDataFrame([], schema)
+        if invoice_buckets is not None:
+            rows = rows.where(F.col("invoice_bucket").isin(invoice_buckets))
+        return rows.drop("batch_id")
+
+    def _log_rows(self, staged: DataFrame) -> DataFrame:
+        """The batch's rows to log, tagged with their invoice-month bucket."""
+        if self.measure == "net_mrr":
+            return staged.withColumn(
+                "invoice_bucket", month_bucket(F.trunc("invoice_date", "month")))
+        months = self.invoices.select(
+            "invoice_id",
+            month_bucket(F.trunc("invoice_date", "month")).alias("invoice_bucket"),
+        ).distinct()
+        paid = staged.where(F.col("payment_status") == "success")
+        # Payments of unknown invoices can never be collected revenue.
+        return paid.join(months, "invoice_id", "inner")
 
     # report -------------------------------------------------------------------
     def _spine(self) -> DataFrame:
         return ledgers.month_spine(self.enriched, self.as_of)
 
-    def _report_for(self, spine: DataFrame) -> DataFrame:
-        received = self.received()
+    def _report_for(self, spine: DataFrame, invoice_buckets: list[int] | None = None) -> DataFrame:
+        received = self.received(invoice_buckets)
         if self.measure == "net_mrr":
-            ledger = ledgers.billed_from_spine(spine, received, self.yearly_match)
+            ledger = ledgers.billed_from_spine(spine, received.drop("invoice_bucket"),
+                                               self.yearly_match)
             return reports.net_mrr(ledger)
-        ledger = ledgers.collected_from_spine(spine, self.invoices, received, self.yearly_match)
+        per_invoice = (
+            received.groupBy("invoice_id", "invoice_bucket")
+            .agg(F.sum("amount_paid").alias("amount_paid"))
+            .groupBy("invoice_id")
+            .agg(F.max("amount_paid").alias("amount_paid"))
+            .withColumn("payment_status", F.lit("success"))
+        )
+        ledger = ledgers.collected_from_spine(spine, self.invoices, per_invoice, self.yearly_match)
         return reports.collected_mrr(ledger)
 
     def _write(self, report: DataFrame) -> None:
@@ -152,14 +189,13 @@ class RestatingReport:
         return stored.select(*DIMS, self.measure)
 
     # one micro-batch ------------------------------------------------------------
-    def _touched_months(self, batch: DataFrame) -> DataFrame:
+    def _touched_months(self, logged: DataFrame) -> DataFrame:
         if self.measure == "net_mrr":
-            rows = batch.select("subscription_id", "invoice_date")
+            rows = logged.select("subscription_id", "invoice_date")
         else:
-            paid_ids = batch.where(F.col("payment_status") == "success").select("invoice_id")
-            rows = self.invoices.join(paid_ids.distinct(), "invoice_id", "left_semi").select(
-                "subscription_id", "invoice_date"
-            )
+            rows = self.invoices.join(
+                logged.select("invoice_id").distinct(), "invoice_id", "left_semi"
+            ).select("subscription_id", "invoice_date")
         keys = rows.select(
             "subscription_id", F.trunc("invoice_date", "month").alias("lookup_month")
         ).distinct()
@@ -170,26 +206,37 @@ class RestatingReport:
             "billing_month"
         ).distinct()
 
+    def _feeding_buckets(self, month_buckets: list[int]) -> list[int]:
+        """Invoice-month buckets whose invoices can match months of ``month_buckets``.
+
+        A monthly plan matches invoices of the same month; a yearly plan under
+        the subscription-year rule matches the invoice of its anchor month, up
+        to eleven months earlier.
+        """
+        if self.yearly_match != SUBSCRIPTION_YEAR:
+            return sorted(month_buckets)
+        return sorted({(b - k) % MONTH_BUCKETS for b in month_buckets for k in range(12)})
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        staged = stage(batch, self._log_table).persist()
+        staged = stage(batch, self._log_table)
+        logged = self._log_rows(staged).persist()
         try:
-            if self.measure == "collected_mrr":
-                logged = staged.where(F.col("payment_status") == "success")
-            else:
-                logged = staged
             overwrite_partitions(
                 logged.withColumn("batch_id", F.lit(batch_id).cast("long")), self.log_path,
-                ["batch_id"],
+                ["invoice_bucket", "batch_id"],
+            )
+            # At most MONTH_BUCKETS small integers: a bounded driver-side list
+            # that lets both the spine and the log be pruned by bucket.
+            touched = sorted(
+                r[0] for r in self._touched_months(logged)
+                .select(month_bucket("billing_month").alias("b")).distinct().collect()
             )
-            # The touched buckets are at most MONTH_BUCKETS rows; the semi
-            # join keeps the recomputation to those buckets' months.
-            buckets = self._touched_months(staged).select(
-                month_bucket("billing_month").alias("month_bucket")).distinct()
-            spine = self._spine().withColumn("month_bucket", month_bucket("billing_month"))
-            spine = spine.join(buckets, "month_bucket", "left_semi").drop("month_bucket")
-            self._write(self._report_for(spine))
+            if not touched:
+                return
+            spine = self._spine().where(month_bucket("billing_month").isin(touched))
+            self._write(self._report_for(spine, self._feeding_buckets(touched)))
         finally:
-            staged.unpersist()
+            logged.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Initialize the report and start consuming ``stream`` (raw rows)."""
