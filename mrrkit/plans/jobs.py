@@ -433,6 +433,28 @@ def mrr_forecast(
     return forecast.mrr_forecast(history, as_of, window, horizon)
 
 
+def saas_quick_ratio(spark: SparkSession, location: str) -> DataFrame:
+    """Recurring revenue gained per unit lost, per month."""
+    from mrrkit.operators import saas_metrics
+
+    ws = _ws(spark, location)
+    return saas_metrics.saas_quick_ratio(movements.mrr_movements(ws.events()))
+
+
+def gross_revenue_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Twelve-month gross revenue retention per month."""
+    from mrrkit.operators import saas_metrics
+
+    return saas_metrics.gross_revenue_retention(customer_mrr(spark, location, as_of), as_of)
+
+
+def arr_snapshot(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Annual recurring revenue per customer and product at ``as_of``."""
+    from mrrkit.operators import saas_metrics
+
+    return saas_metrics.arr_snapshot(_ws(spark, location, as_of).billed(), as_of)
+
+
 def churn_propensity(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, horizon_months: int = 6
 ) -> DataFrame:
