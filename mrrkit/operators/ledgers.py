@@ -121,11 +121,38 @@ def billed_ledger(
     return billed_from_spine(month_spine(enriched, as_of), invoices, yearly_match)
 
 
+def match_invoices(
+    spine: DataFrame, invoices: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
+) -> DataFrame:
+    """Spine rows with their matching staged invoices (left join on subscription and month).
+
+    Monthly plans match invoices dated in the billing month, yearly plans the
+    invoice month chosen by ``yearly_match``, other billing types nothing.
+    Every matching invoice row gives one output row; invoice status is not
+    filtered.
+    """
+    return _match_to_spine(spine, _invoices_by_month(invoices), yearly_match)
+
+
+def match_payments(
+    spine: DataFrame, paid: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
+) -> DataFrame:
+    """Spine rows with their matching paid invoices (``paid_invoices`` rows), same rule."""
+    keyed = paid.select(
+        "subscription_id",
+        F.col("invoice_month").alias("lookup_month"),
+        "invoice_id",
+        "invoice_status",
+        "collected_amount",
+    )
+    return _match_to_spine(spine, keyed, yearly_match)
+
+
 def billed_from_spine(
     spine: DataFrame, invoices: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
 ) -> DataFrame:
     """The billed ledger over a given (possibly pre-filtered) spine."""
-    ledger = _match_to_spine(spine, _invoices_by_month(invoices), yearly_match)
+    ledger = match_invoices(spine, invoices, yearly_match)
     return ledger.select(
         *LEDGER_KEY_COLUMNS,
         strict_monthly("plan_price").alias("gross_monthly_amount"),
@@ -178,14 +205,8 @@ def collected_from_spine(
     yearly_match: str = SUBSCRIPTION_YEAR,
 ) -> DataFrame:
     """The collected ledger over a given (possibly pre-filtered) spine."""
-    paid = paid_invoices(collected_per_invoice(payments), invoices).select(
-        "subscription_id",
-        F.col("invoice_month").alias("lookup_month"),
-        "invoice_id",
-        "invoice_status",
-        "collected_amount",
-    )
-    ledger = _match_to_spine(spine, paid, yearly_match)
+    paid = paid_invoices(collected_per_invoice(payments), invoices)
+    ledger = match_payments(spine, paid, yearly_match)
     return ledger.select(
         *LEDGER_KEY_COLUMNS,
         strict_monthly("collected_amount").alias("collected_monthly_amount"),

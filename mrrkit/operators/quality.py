@@ -192,10 +192,13 @@ def duplicate_key_values(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def accepted_value_violations(relations: Mapping[str, DataFrame]) -> DataFrame:
+def accepted_value_violations(
+    relations: Mapping[str, DataFrame],
+    accepted: Mapping[tuple[str, str], list[str]] = ACCEPTED_VALUES,
+) -> DataFrame:
     """One row per accepted-values check and distinct value outside its domain."""
     parts = []
-    for (table, column), values in ACCEPTED_VALUES.items():
+    for (table, column), values in accepted.items():
         parts.append(
             check_accepted_values(relations[table], column, values).select(
                 F.lit(table).alias("table_name"),
@@ -238,14 +241,16 @@ def grain_violations(relations: Mapping[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def declared_checks(spark: SparkSession) -> DataFrame:
-    """The 77 declared checks as rows (table_name, check_type, column_names)."""
+def declared_checks(
+    spark: SparkSession, accepted: Mapping[tuple[str, str], list[str]] = ACCEPTED_VALUES
+) -> DataFrame:
+    """The declared checks (77 by default) as rows (table_name, check_type, column_names)."""
     rows = []
     for table, columns in NOT_NULL_CHECKS.items():
         rows += [(table, "not_null", c) for c in columns]
     for table, columns in UNIQUE_CHECKS.items():
         rows += [(table, "unique", c) for c in columns]
-    rows += [(t, "accepted_values", c) for (t, c) in ACCEPTED_VALUES]
+    rows += [(t, "accepted_values", c) for (t, c) in accepted]
     rows += [(child, "relationships", col) for child, col, _, _ in RELATIONSHIPS]
     rows += [(t, "unique_combination", ",".join(cols)) for t, cols in UNIQUE_COMBINATIONS]
     schema = "table_name string, check_type string, column_names string"
@@ -255,7 +260,9 @@ def declared_checks(spark: SparkSession) -> DataFrame:
 _CHECK_ROW = "table_name string, check_type string, column_names string, value string"
 
 
-def _value_check_rows(table: str, df: DataFrame) -> DataFrame | None:
+def _value_check_rows(
+    table: str, df: DataFrame, accepted: Mapping[tuple[str, str], list[str]]
+) -> DataFrame | None:
     """(table, check, column, value) rows for every not-null, unique and accepted check.
 
     Not-null checks emit one row per NULL cell (value ''); unique checks one
@@ -267,7 +274,7 @@ def _value_check_rows(table: str, df: DataFrame) -> DataFrame | None:
         items.append(("not_null", c, F.when(F.col(c).isNull(), F.lit(""))))
     for c in UNIQUE_CHECKS.get(table, []):
         items.append(("unique", c, _as_text(df, c)))
-    for (t, c), values in ACCEPTED_VALUES.items():
+    for (t, c), values in accepted.items():
         if t == table:
             items.append(("accepted_values", c,
                           F.when(~F.col(c).isin(values), F.col(c).cast("string"))))
@@ -281,9 +288,16 @@ def _value_check_rows(table: str, df: DataFrame) -> DataFrame | None:
     return df.select(F.explode(cells).alias("r")).select("r.*").where(F.col("value").isNotNull())
 
 
-def quality_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    relations: Mapping[str, DataFrame],
+    accepted: Mapping[tuple[str, str], list[str]] = ACCEPTED_VALUES,
+) -> DataFrame:
     """One row per declared check with its failure count and pass/fail status.
 
+    ``accepted`` maps (relation, column) to its domain; pass another mapping
+    to check other catalogs (other product names, say).
+
     Only counts are needed here, so whole families of checks share one
     shuffle instead of one per check:
 
@@ -297,7 +311,7 @@ def quality_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> D
       also checked reuses that aggregation, so each ledger is computed once.
     """
     stacked = [rows for table in relations
-               if (rows := _value_check_rows(table, relations[table])) is not None]
+               if (rows := _value_check_rows(table, relations[table], accepted)) is not None]
     per_value = _union(stacked).groupBy("table_name", "check_type", "column_names", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -353,7 +367,7 @@ def quality_report(spark: SparkSession, relations: Mapping[str, DataFrame]) -> D
     keys = ["table_name", "check_type", "column_names"]
     failures = _union([value_failures, grain_failures, relationship_failures])
     return (
-        declared_checks(spark)
+        declared_checks(spark, accepted)
         .join(failures, keys, "left")
         .select(*keys, F.coalesce(F.col("failures"), F.lit(0)).cast("bigint").alias("failures"))
         .withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))

@@ -73,6 +73,17 @@ def mrr_totals(billed: DataFrame, collected: DataFrame, by: list[str]) -> DataFr
     )
 
 
+def slice_mrr(report: DataFrame, by: list[str], measure: str | None = None) -> DataFrame:
+    """One report's measure summed per billing month and the ``by`` dimensions.
+
+    ``measure`` defaults to the report's MRR column (gross_mrr, net_mrr or
+    collected_mrr).  ``by=[]`` gives the company total per month.
+    """
+    if measure is None:
+        measure = next(c for c in report.columns if c.endswith("_mrr"))
+    return report.groupBy("billing_month", *by).agg(F.sum(measure).alias(measure))
+
+
 def total_mrr(billed: DataFrame, collected: DataFrame) -> DataFrame:
     return mrr_totals(billed, collected, [])
 

@@ -52,6 +52,16 @@ def test_reports_sum_to_their_ledgers(ws):
         assert total == pytest.approx(ledger.agg(F.sum(amount)).first()[0], rel=1e-12)
 
 
+def test_slices_agree_with_the_combined_report(ws):
+    sliced = reports.slice_mrr(reports.gross_mrr(ws.billed()), ["product_id"])
+    combined = reports.mrr_by_product(ws.billed(), ws.collected()).select(
+        "billing_month", "product_id", "gross_mrr")
+    assert _rows(sliced) == _rows(combined)
+    total = reports.slice_mrr(reports.collected_mrr(ws.collected()), [])
+    assert _rows(total) == _rows(reports.total_mrr(ws.billed(), ws.collected()).select(
+        "billing_month", "collected_mrr"))
+
+
 def test_gross_net_and_collected_have_the_same_cells(ws):
     cells = [set(map(tuple, r.select(*reports.DIMS).collect())) for r in (
         reports.gross_mrr(ws.billed()), reports.net_mrr(ws.billed()),
