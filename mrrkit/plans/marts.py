@@ -22,6 +22,7 @@ collected in a single job.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,34 +54,38 @@ def refresh_revenue_marts(
     publish_view(ws.collected(), "collected_ledger")
 
     # One aggregation per ledger feeds both its reports and its row count.
-    billed_cells = cut_lineage(
-        spark.table("billed_ledger").groupBy(*DIMS).agg(
-            F.sum("gross_monthly_amount").alias("gross_mrr"),
-            F.sum("net_monthly_amount").alias("net_mrr"),
-            F.count(F.lit(1)).alias("ledger_rows"),
-        )
+    # The independent writes are submitted together from driver threads, so
+    # their small jobs share the cluster instead of running one by one; only
+    # the movements report waits for the events table it reads.
+    billed_agg = spark.table("billed_ledger").groupBy(*DIMS).agg(
+        F.sum("gross_monthly_amount").alias("gross_mrr"),
+        F.sum("net_monthly_amount").alias("net_mrr"),
+        F.count(F.lit(1)).alias("ledger_rows"),
     )
-    collected_cells = cut_lineage(
-        spark.table("collected_ledger").groupBy(*DIMS).agg(
-            F.sum("collected_monthly_amount").alias("collected_mrr"),
-            F.count(F.lit(1)).alias("ledger_rows"),
-        )
+    collected_agg = spark.table("collected_ledger").groupBy(*DIMS).agg(
+        F.sum("collected_monthly_amount").alias("collected_mrr"),
+        F.count(F.lit(1)).alias("ledger_rows"),
     )
 
-    events = publish_table(ws.events(), ws.output_path("movement_events"))
-    written = {
-        "movement_events": events,
-        "gross_mrr": publish_table(
-            billed_cells.select(*DIMS, "gross_mrr"), ws.output_path("gross_mrr")
-        ),
-        "net_mrr": publish_table(billed_cells.select(*DIMS, "net_mrr"), ws.output_path("net_mrr")),
-        "collected_mrr": publish_table(
-            collected_cells.select(*DIMS, "collected_mrr"), ws.output_path("collected_mrr")
-        ),
-        "mrr_movements": publish_table(
-            movements.mrr_movements(events), ws.output_path("mrr_movements")
-        ),
-    }
+    def movement_tables() -> tuple[DataFrame, DataFrame]:
+        events = publish_table(ws.events(), ws.output_path("movement_events"))
+        return events, publish_table(
+            movements.mrr_movements(events), ws.output_path("mrr_movements"))
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        moving = pool.submit(movement_tables)
+        billed_job = pool.submit(cut_lineage, billed_agg)
+        collected_job = pool.submit(cut_lineage, collected_agg)
+        billed_cells, collected_cells = billed_job.result(), collected_job.result()
+        reports_written = {
+            name: pool.submit(publish_table, cells.select(*DIMS, name), ws.output_path(name))
+            for name, cells in (("gross_mrr", billed_cells), ("net_mrr", billed_cells),
+                                ("collected_mrr", collected_cells))
+        }
+        events, movements_report = moving.result()
+        written = {name: job.result() for name, job in reports_written.items()}
+    written["movement_events"] = events
+    written["mrr_movements"] = movements_report
 
     # All row counts in one job: a union of one-row aggregates.
     counts = [_count(df, name, "view") for name, df in views.items()]
