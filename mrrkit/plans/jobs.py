@@ -328,11 +328,6 @@ def discount_window_violations(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def current_customers(spark: SparkSession, location: str) -> DataFrame:
-    """Latest delivered version of each customer (batch form)."""
-    return billing.current_customers(_ws(spark, location).raw("customers"))
-
-
 # ---------------------------------------------------------------------------
 # Data checks
 

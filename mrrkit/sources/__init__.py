@@ -5,7 +5,6 @@ from mrrkit.sources.schemas import FRESHNESS_TABLES, RAW_SCHEMAS, RAW_TABLES
 from mrrkit.sources.sinks import (
     cut_lineage,
     default_output_root,
-    ensure_checkpoint_dir,
     publish_table,
     publish_view,
     shared_folder,
@@ -18,7 +17,6 @@ __all__ = [
     "RawTables",
     "cut_lineage",
     "default_output_root",
-    "ensure_checkpoint_dir",
     "publish_table",
     "publish_view",
     "read_source",

@@ -46,13 +46,6 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_folder(spark))
-
-
 def _digest(location: str) -> str:
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
 
