@@ -22,6 +22,7 @@ collected in a single job.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,13 @@ from mrrkit.operators import movements, reports
 from mrrkit.operators.reports import DIMS
 from mrrkit.plans.workspace import Workspace
 from mrrkit.sources.schemas import RAW_TABLES
-from mrrkit.sources.sinks import cut_lineage, publish_table, publish_view
+from mrrkit.sources.sinks import (
+    cut_lineage,
+    publish_table,
+    publish_view,
+    remove_folder,
+    shared_folder,
+)
 
 TABLES = ("movement_events", "gross_mrr", "net_mrr", "collected_mrr", "mrr_movements")
 
@@ -67,6 +74,8 @@ def refresh_revenue_marts(
         F.count(F.lit(1)).alias("ledger_rows"),
     )
 
+    cuts = f"{shared_folder(spark)}/mrrkit_cuts/refresh-{uuid.uuid4().hex}"
+
     def movement_tables() -> tuple[DataFrame, DataFrame]:
         events = publish_table(ws.events(), ws.output_path("movement_events"))
         return events, publish_table(
@@ -74,8 +83,8 @@ def refresh_revenue_marts(
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         moving = pool.submit(movement_tables)
-        billed_job = pool.submit(cut_lineage, billed_agg)
-        collected_job = pool.submit(cut_lineage, collected_agg)
+        billed_job = pool.submit(cut_lineage, billed_agg, f"{cuts}/billed_cells")
+        collected_job = pool.submit(cut_lineage, collected_agg, f"{cuts}/collected_cells")
         billed_cells, collected_cells = billed_job.result(), collected_job.result()
         reports_written = {
             name: pool.submit(publish_table, cells.select(*DIMS, name), ws.output_path(name))
@@ -103,6 +112,8 @@ def refresh_revenue_marts(
     rows = out.select(
         "output_name", "kind", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
     ).collect()
+    # The cell aggregates were only needed for this run's tables and counts.
+    remove_folder(spark, cuts)
     return spark.createDataFrame(rows, "output_name string, kind string, row_count bigint")
 
 

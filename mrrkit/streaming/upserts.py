@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mrrkit.sources.sinks import committed, cut_lineage
+import uuid
+
+from mrrkit.sources.sinks import committed, cut_lineage, remove_folder, shared_folder
 
 COLLECTED_TABLE_SCHEMA = T.StructType(
     [
@@ -56,7 +58,16 @@ def _since(rows: DataFrame, watermark) -> DataFrame:
 
 
 def _replace(df: DataFrame, path: str) -> None:
-    cut_lineage(df).write.mode("overwrite").parquet(path)
+    """Overwrite ``path`` with ``df``, which may read ``path`` itself.
+
+    ``df`` is first written to a folder of this run, so the overwrite never
+    reads the files it replaces; that folder is removed once the new table
+    has been committed.
+    """
+    spark = df.sparkSession
+    staging = f"{shared_folder(spark)}/mrrkit_cuts/{uuid.uuid4().hex}"
+    cut_lineage(df, staging).write.mode("overwrite").parquet(path)
+    remove_folder(spark, staging)
 
 
 def merge_late_payments(spark: SparkSession, payments: DataFrame, table_path: str) -> DataFrame:
