@@ -269,23 +269,33 @@ def _value_check_rows(
     row per non-NULL value; accepted-values checks one row per value outside
     the domain.
     """
+    # Built as one SQL expression per relation: one call into the JVM rather
+    # than several per check.
     items = []
     for c in NOT_NULL_CHECKS.get(table, []):
-        items.append(("not_null", c, F.when(F.col(c).isNull(), F.lit(""))))
+        items.append(("not_null", c, f"CASE WHEN `{c}` IS NULL THEN '' END"))
     for c in UNIQUE_CHECKS.get(table, []):
-        items.append(("unique", c, _as_text(df, c)))
+        items.append(("unique", c, f"CAST(`{c}` AS STRING)"))
     for (t, c), values in accepted.items():
         if t == table:
+            domain = ", ".join(_sql_string(v) for v in values)
             items.append(("accepted_values", c,
-                          F.when(~F.col(c).isin(values), F.col(c).cast("string"))))
+                          f"CASE WHEN `{c}` NOT IN ({domain}) THEN CAST(`{c}` AS STRING) END"))
     if not items:
         return None
-    cells = F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("check_type"),
-                 F.lit(c).alias("column_names"), value.alias("value"))
+    cells = ", ".join(
+        f"named_struct('table_name', {_sql_string(table)}, 'check_type', '{kind}', "
+        f"'column_names', '{c}', 'value', {value})"
         for kind, c, value in items
-    ])
-    return df.select(F.explode(cells).alias("r")).select("r.*").where(F.col("value").isNotNull())
+    )
+    return (
+        df.selectExpr(f"inline(array({cells}))")
+        .where(F.col("value").isNotNull())
+    )
+
+
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def quality_report(
