@@ -51,6 +51,7 @@ def _run_report_stream(
     )
     query = report.start(raw_stream(spark, location, stream_table))
     query.awaitTermination()
+    report.initialize()
     return report.read()
 
 

@@ -40,7 +40,7 @@ from mrrkit.functions.periods import DEFAULT_AS_OF, SUBSCRIPTION_YEAR
 from mrrkit.operators import ledgers, reports
 from mrrkit.operators.reports import DIMS
 from mrrkit.operators.staging import STAGED_COLUMNS, stage
-from mrrkit.sources.sinks import committed, overwrite_partitions, path_exists
+from mrrkit.sources.sinks import committed, overwrite_partitions, path_exists, publish_table
 
 MONTH_BUCKETS = 64
 
@@ -173,15 +173,30 @@ class RestatingReport:
         ledger = ledgers.collected_from_spine(spine, self.invoices, per_invoice, self.yearly_match)
         return reports.collected_mrr(ledger)
 
-    def _write(self, report: DataFrame) -> None:
+    def _bucketed(self, report: DataFrame) -> DataFrame:
         columns = [f.name for f in REPORT_SCHEMAS[self.measure].fields if f.name != "month_bucket"]
-        bucketed = report.select(*columns, month_bucket("billing_month").alias("month_bucket"))
-        overwrite_partitions(bucketed, self.report_path, ["month_bucket"])
+        return report.select(*columns, month_bucket("billing_month").alias("month_bucket"))
+
+    def _write(self, report: DataFrame) -> None:
+        """Swap in the buckets ``report`` holds rows for; other buckets stay."""
+        overwrite_partitions(
+            self._bucketed(report).hint("rebalance", "month_bucket"), self.report_path,
+            ["month_bucket"],
+        )
 
     def initialize(self) -> None:
-        """Write every report cell from the rows received so far, once."""
+        """Write every report cell from the rows received so far, once.
+
+        The first write replaces the whole folder, so its job commit leaves a
+        success marker at the root; later bucket swaps keep that marker, and
+        its presence tells a restarted job that the report is complete.
+        """
         if not committed(self.spark, self.report_path):
-            self._write(self._report_for(self._spine()))
+            publish_table(
+                self._bucketed(self._report_for(self._spine())).hint("rebalance", "month_bucket"),
+                self.report_path,
+                partition_by=["month_bucket"],
+            )
 
     def read(self) -> DataFrame:
         """The stored report, columns in report order."""
@@ -221,10 +236,19 @@ class RestatingReport:
         staged = stage(batch, self._log_table)
         logged = self._log_rows(staged).persist()
         try:
+            # Rebalancing by bucket writes about one file per bucket instead
+            # of one per bucket and task; adaptive execution still splits a
+            # bucket that holds a large share of the batch.
             overwrite_partitions(
-                logged.withColumn("batch_id", F.lit(batch_id).cast("long")), self.log_path,
+                logged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+                .hint("rebalance", "invoice_bucket"),
+                self.log_path,
                 ["invoice_bucket", "batch_id"],
             )
+            if not committed(self.spark, self.report_path):
+                # First batch of a new report: every cell, from the whole log.
+                self.initialize()
+                return
             # At most MONTH_BUCKETS small integers: a bounded driver-side list
             # that lets both the spine and the log be pruned by bucket.
             touched = sorted(
@@ -239,8 +263,11 @@ class RestatingReport:
             logged.unpersist()
 
     def start(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Initialize the report and start consuming ``stream`` (raw rows)."""
-        self.initialize()
+        """Start consuming ``stream`` (raw rows).
+
+        The first batch writes the whole report; call :meth:`initialize` after
+        a run that may have received no batch at all.
+        """
         writer = (
             stream.writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", self.checkpoint_path)
