@@ -71,6 +71,38 @@ def test_collected_stream_restates_months_as_late_payments_land(spark, staged_so
     assert _rows(continuous.streaming_collected_mrr(spark, dst)) == expected
 
 
+def _bucket_files(report_folder: str) -> dict[str, set[str]]:
+    return {
+        entry: set(os.listdir(os.path.join(report_folder, entry)))
+        for entry in os.listdir(report_folder) if entry.startswith("month_bucket=")
+    }
+
+
+def test_a_late_batch_rewrites_only_the_buckets_it_touches(spark, staged_source):
+    from mrrkit.sources.sinks import state_folder
+
+    src, dst = staged_source
+    for t in ["plans", "subscriptions", "invoices"]:
+        spark.read.parquet(f"{dst}/{t}.parquet.full").write.parquet(f"{dst}/{t}.parquet")
+    payments = spark.read.parquet(f"{dst}/payments.parquet.full")
+    success = payments.where(F.col("payment_status") == "success")
+    late = success.orderBy("payment_id").limit(1)
+    _land(spark, dst, "payments", payments.join(late.select("payment_id"), "payment_id",
+                                                 "left_anti"))
+    continuous.streaming_collected_mrr(spark, dst)
+    report = os.path.join(state_folder(spark, "streaming_collected_mrr", dst), "report")
+    before = _bucket_files(report)
+    _land(spark, dst, "payments", late)
+    got = _rows(continuous.streaming_collected_mrr(spark, dst))
+    after = _bucket_files(report)
+    rewritten = [b for b in before if before[b] != after.get(b)]
+    # One payment feeds one invoice: a monthly invoice touches one month, a
+    # yearly one the twelve months of its subscription year.
+    assert 1 <= len(rewritten) <= 12
+    assert got == _rows(jobs.collected_mrr(spark, src).select(
+        "billing_month", "product_id", "plan_id", "plan_name", "billing_type", "collected_mrr"))
+
+
 def test_net_stream_counts_redelivered_invoices(spark, staged_source):
     src, dst = staged_source
     for t in ["plans", "subscriptions"]:
