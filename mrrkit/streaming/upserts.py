@@ -11,8 +11,9 @@ the same write:
   doubles rows;
 * a run with no new rows changes nothing.
 
-The merged result is checkpointed before the overwrite, so the write never
-reads the files it replaces.
+The merged result is first written to a staging folder of the run, so the
+overwrite never reads the files it replaces; the staging folder is removed
+once the new table is committed.
 """
 
 from __future__ import annotations
