@@ -221,17 +221,36 @@ def customer_mrr(billed: DataFrame, collected: DataFrame) -> DataFrame:
 def top_customers_by_mrr(customer_month: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-gross customers per month, ties at the boundary kept.
 
-    ``rank() <= k`` lets Spark insert a partial window-group limit before the
-    shuffle, so each map task forwards at most its own top ``k`` (with ties)
-    per month instead of every customer.
+    rank = 1 + the number of customers of the month with a strictly greater
+    gross MRR.  A customer can only rank within ``k`` if its value is among
+    the month's ``k`` largest distinct values, so the ranking works on
+    values, not customers:
+
+    1. count customers per (month, value): a partial aggregate, so many
+       customers tied on one value cost one row per map task;
+    2. keep each month's ``k`` largest distinct values (``dense_rank() <= k``,
+       which Spark limits map-side before the shuffle);
+    3. a value's rank is 1 + the customers on the larger kept values;
+    4. join the ranked values back to the customers holding them.
+
+    No window ever holds more than ``k`` rows of a month, however many
+    customers a month has or how many share one value.
     """
     from pyspark.sql.window import Window
 
-    w = Window.partitionBy("billing_month").orderBy(F.col("gross_mrr").desc())
-    return (
-        customer_month.where(F.col("gross_mrr").isNotNull())
-        .select("billing_month", "customer_id", "gross_mrr", F.rank().over(w).alias("rank"))
-        .where(F.col("rank") <= k)
+    valued = customer_month.where(F.col("gross_mrr").isNotNull()).select(
+        "billing_month", "customer_id", "gross_mrr"
+    )
+    counts = valued.groupBy("billing_month", "gross_mrr").agg(F.count(F.lit(1)).alias("n"))
+    by_value = Window.partitionBy("billing_month").orderBy(F.col("gross_mrr").desc())
+    top_values = counts.withColumn("dr", F.dense_rank().over(by_value)).where(F.col("dr") <= k)
+    above = by_value.rowsBetween(Window.unboundedPreceding, -1)
+    ranked = top_values.select(
+        "billing_month", "gross_mrr",
+        (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank"),
+    ).where(F.col("rank") <= k)
+    return valued.join(ranked, ["billing_month", "gross_mrr"], "inner").select(
+        "billing_month", "customer_id", "gross_mrr", "rank"
     )
 
 

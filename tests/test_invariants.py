@@ -41,6 +41,23 @@ def test_left_match_equals_left_outer_join(spark, left, right):
     assert _rows(left_match(l_df, r_df, ["a", "b"]).select(*expected.columns)) == _rows(expected)
 
 
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(
+    st.tuples(st.integers(1, 3), st.integers(1, 60), st.sampled_from([None, 0.0, 5.0, 7.5, 9.0])),
+    max_size=80, unique_by=lambda r: (r[0], r[1]),
+))
+def test_top_customers_keep_every_tie_within_k(spark, rows):
+    from pyspark.sql.window import Window
+
+    data = [(dt.date(2024, m, 1), c, g) for m, c, g in rows]
+    cm = spark.createDataFrame(data, "billing_month date, customer_id bigint, gross_mrr double")
+    w = Window.partitionBy("billing_month").orderBy(F.col("gross_mrr").desc())
+    expected = cm.where(F.col("gross_mrr").isNotNull()).withColumn(
+        "rank", F.rank().over(w)).where(F.col("rank") <= 3)
+    got = reports.top_customers_by_mrr(cm, k=3)
+    assert _rows(got) == _rows(expected.select(*got.columns))
+
+
 def test_reports_sum_to_their_ledgers(ws):
     billed, collected = ws.billed(), ws.collected()
     for report, ledger, measure, amount in [
