@@ -165,6 +165,19 @@ def test_one_day_subscription_is_its_own_predecessor(spark):
     assert [(p.prev_subscription_id, p.subscription_id) for p in pairs] == [(1, 1)]
 
 
+def test_missing_start_gives_no_months_but_a_new_event_and_a_finding(spark):
+    from mrrkit.operators.billing import invalid_subscription_periods
+
+    case = Case(spark, [sub(1, M30, None), sub(2, M30, "2024-03-01", None, "cancelled",
+                                                "2024-02-01", customer=300)])
+    assert ledgers.month_spine(case.enriched, AS_OF).where(
+        F.col("subscription_id") == 1).count() == 0
+    assert (1, None, "new_mrr", 30.0) in events(case)
+    found = {(r.subscription_id, r.problem)
+             for r in invalid_subscription_periods(case.subscriptions).collect()}
+    assert found == {(1, "no_start"), (2, "stop_before_start")}
+
+
 def test_cancelled_without_cancel_date_churns_in_null_month(spark):
     case = Case(spark, [sub(1, M30, "2024-01-01", "2024-02-20", "cancelled")])
     assert months(ledgers.month_spine(case.enriched, AS_OF).collect()) == [
