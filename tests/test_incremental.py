@@ -147,13 +147,34 @@ def test_merge_after_a_stopped_write_rebuilds_without_doubling(spark, data_dir,
     payments = read_source(spark, str(data_dir / "sf0.001"), "payments")
     table = os.path.join(scratch, "collected")
     upserts.merge_late_payments(spark, payments.where(F.col("loaded_at") <= _ts(CUTS[1])), table)
-    # A write that stopped before committing leaves no commit marker behind.
-    os.remove(os.path.join(table, "_SUCCESS"))
+    # A bucket swap that stopped after removing the old folder and before
+    # moving the new one in leaves that bucket missing.
+    buckets = sorted(b for b in os.listdir(table) if b.startswith("bucket="))
+    for name in os.listdir(os.path.join(table, buckets[0])):
+        os.remove(os.path.join(table, buckets[0], name))
+    os.rmdir(os.path.join(table, buckets[0]))
     merged = upserts.merge_late_payments(spark, payments, table)
     assert _rows(merged.select("invoice_id", "collected_amount")) == _rows(
         ledgers.collected_per_invoice(payments))
 
 
+def test_merge_touches_only_the_buckets_of_new_rows(spark, data_dir, scratch):
+    payments = read_source(spark, str(data_dir / "sf0.001"), "payments")
+    table = os.path.join(scratch, "collected")
+    success = payments.where(F.col("payment_status") == "success")
+    last = success.orderBy(F.col("loaded_at").desc(), "payment_id").limit(1)
+    first_part = payments.join(last.select("payment_id"), "payment_id", "left_anti")
+    upserts.merge_late_payments(spark, first_part, table)
+    before = {b: set(os.listdir(os.path.join(table, b)))
+              for b in os.listdir(table) if b.startswith("bucket=")}
+    merged = upserts.merge_late_payments(spark, payments, table)
+    after = {b: set(os.listdir(os.path.join(table, b)))
+             for b in os.listdir(table) if b.startswith("bucket=")}
+    assert sum(before.get(b) != after[b] for b in after) == 1
+    assert _rows(merged.select("invoice_id", "collected_amount")) == _rows(
+        ledgers.collected_per_invoice(payments))
+
+
 def test_current_customers_is_the_same_whatever_the_split(spark, data_dir, scratch):
     raw = read_source(spark, str(data_dir / "sf0.001"), "customers")
     table = os.path.join(scratch, "customers")
