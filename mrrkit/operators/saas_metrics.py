@@ -77,6 +77,49 @@ def arr_snapshot(billed: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> Dat
     )
 
 
+FLAT_TOLERANCE = 1e-9
+
+
+def customer_arr_bridge(
+    billed: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months_back: int = 12
+) -> DataFrame:
+    """Each customer's ARR ``months_back`` months before ``as_of`` and at ``as_of``.
+
+    ARR is twelve times the customer's gross MRR of the month (0 when it has
+    none).  movement is 'new' (from 0), 'churned' (to 0), 'expansion',
+    'contraction' or 'flat' (equal within a relative 1e-9).  Customers with
+    no ARR at either end are left out.  One pass over the two months of the
+    ledger, grouped by customer.
+    """
+    to_month = month_start(F.lit(as_date(as_of)))
+    from_month = F.add_months(to_month, -months_back)
+    both = billed.where(
+        (F.col("billing_month") == to_month) | (F.col("billing_month") == from_month)
+    )
+    per_customer = both.groupBy("customer_id").agg(
+        F.sum(F.when(F.col("billing_month") == from_month, F.col("gross_monthly_amount")))
+        .alias("mrr_from"),
+        F.sum(F.when(F.col("billing_month") == to_month, F.col("gross_monthly_amount")))
+        .alias("mrr_to"),
+    )
+    a = F.coalesce(F.col("mrr_from"), F.lit(0.0)) * 12
+    b = F.coalesce(F.col("mrr_to"), F.lit(0.0)) * 12
+    framed = per_customer.select("customer_id", a.alias("arr_from"), b.alias("arr_to"))
+    frm, to = F.col("arr_from"), F.col("arr_to")
+    flat = F.abs(to - frm) <= F.lit(FLAT_TOLERANCE) * F.greatest(F.abs(frm), F.abs(to))
+    movement = (
+        F.when((frm == 0) & (to > 0), "new")
+        .when((frm > 0) & (to == 0), "churned")
+        .when(flat, "flat")
+        .when(to > frm, "expansion")
+        .otherwise("contraction")
+    )
+    return framed.where((frm > 0) | (to > 0)).select(
+        "customer_id", "arr_from", "arr_to", (to - frm).alias("arr_change"),
+        movement.alias("movement"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, over the raw tables registered as views).
 
@@ -126,6 +169,33 @@ GROUP BY customer_id, product_id
 HAVING sum(gross_monthly_amount) IS NOT NULL"""
 
 
+def _arr_bridge_sql() -> str:
+    from mrrkit.operators.ledgers import ledger_ctes
+
+    to_month = DEFAULT_AS_OF.replace(day=1)
+    from_month = to_month.replace(year=to_month.year - 1)
+    return f"""WITH {ledger_ctes()},
+ends AS (
+    SELECT customer_id,
+           coalesce(sum(gross_monthly_amount) FILTER (WHERE billing_month = DATE '{from_month}'), 0)
+               * 12 AS arr_from,
+           coalesce(sum(gross_monthly_amount) FILTER (WHERE billing_month = DATE '{to_month}'), 0)
+               * 12 AS arr_to
+    FROM billed
+    WHERE billing_month IN (DATE '{from_month}', DATE '{to_month}')
+    GROUP BY customer_id
+)
+SELECT customer_id, arr_from, arr_to, arr_to - arr_from AS arr_change,
+       CASE WHEN arr_from = 0 AND arr_to > 0 THEN 'new'
+            WHEN arr_from > 0 AND arr_to = 0 THEN 'churned'
+            WHEN abs(arr_to - arr_from) <= {FLAT_TOLERANCE} * greatest(abs(arr_from), abs(arr_to))
+                THEN 'flat'
+            WHEN arr_to > arr_from THEN 'expansion'
+            ELSE 'contraction' END AS movement
+FROM ends WHERE arr_from > 0 OR arr_to > 0"""
+
+
 SAAS_QUICK_RATIO_SQL = _quick_ratio_sql()
+CUSTOMER_ARR_BRIDGE_SQL = _arr_bridge_sql()
 GROSS_REVENUE_RETENTION_SQL = _grr_sql()
 ARR_SNAPSHOT_SQL = _arr_sql()

@@ -450,6 +450,17 @@ def arr_snapshot(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> Dat
     return saas_metrics.arr_snapshot(_ws(spark, location, as_of).billed(), as_of)
 
 
+def customer_arr_bridge(
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, months_back: int = 12
+) -> DataFrame:
+    """Each customer's ARR a year before ``as_of`` and at ``as_of``, with its movement."""
+    from mrrkit.operators import saas_metrics
+
+    return saas_metrics.customer_arr_bridge(
+        _ws(spark, location, as_of).billed(), as_of, months_back
+    )
+
+
 def churn_propensity(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, horizon_months: int = 6
 ) -> DataFrame:
