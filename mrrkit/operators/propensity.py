@@ -2,9 +2,10 @@
 
 Features are computed *as of a date* from what was known then: tenure,
 monthly price and billing type, product and tier, whether the subscription
-continued an earlier one, the customer's number of earlier subscriptions,
-the share of its invoices that were past due and of its payment attempts
-that failed, and the customer's payment method.  All features come from
+continued an earlier one, the customer's number of earlier and of other live
+subscriptions, the share of its invoices that were past due, of its payment
+attempts that failed and of its invoiced amount that was paid, the months
+since its last invoice, and the customer's payment method.  All features come from
 joins and grouped aggregates; invoices and payments are reduced to one row
 per subscription before they meet the subscriptions.
 
@@ -30,7 +31,8 @@ from mrrkit.functions.periods import DEFAULT_AS_OF, as_date
 DEFAULT_HORIZON_MONTHS = 6
 NUMERIC_FEATURES = [
     "tenure_months", "monthly_price", "is_yearly", "continued", "earlier_subscriptions",
-    "invoices_so_far", "past_due_share", "failed_payment_share",
+    "invoices_so_far", "past_due_share", "failed_payment_share", "months_since_invoice",
+    "live_siblings", "paid_ratio",
 ]
 CATEGORICAL_FEATURES = ["product_key", "tier", "customer_method"]
 
@@ -70,6 +72,11 @@ def features_at(
         F.avg(F.when(F.col("invoice_status") == "past_due", 1.0).otherwise(0.0)).alias(
             "past_due_share"
         ),
+        F.max("invoice_date").alias("last_invoice"),
+        F.sum("amount_due").alias("due_so_far"),
+    )
+    siblings = live.groupBy("customer_id").agg(
+        (F.count(F.lit(1)) - 1).cast("double").alias("live_siblings")
     )
     attempts = (
         payments.where(F.col("payment_date") <= d)
@@ -85,6 +92,12 @@ def features_at(
         .groupBy("subscription_id")
         .agg((F.sum("failed") / F.sum("attempts")).alias("failed_payment_share"))
     )
+    paid = (
+        payments.where((F.col("payment_date") <= d) & (F.col("payment_status") == "success"))
+        .groupBy("invoice_id").agg(F.sum("amount_paid").alias("paid"))
+        .join(inv.select("invoice_id", "subscription_id").distinct(), "invoice_id")
+        .groupBy("subscription_id").agg(F.sum("paid").alias("paid_so_far"))
+    )
     method = (
         customers.groupBy("customer_id")
         .agg(F.max_by("payment_method", "loaded_at").alias("customer_method"))
@@ -94,6 +107,8 @@ def features_at(
         .join(earlier, "customer_id", "left")
         .join(per_sub_invoices, "subscription_id", "left")
         .join(per_sub_payments, "subscription_id", "left")
+        .join(paid, "subscription_id", "left")
+        .join(siblings, "customer_id", "left")
         .join(method, "customer_id", "left")
         .select(
             "subscription_id", "customer_id", "plan_id", "product_id", "status", "cancel_date",
@@ -107,6 +122,12 @@ def features_at(
             F.coalesce("invoices_so_far", F.lit(0)).cast("double").alias("invoices_so_far"),
             F.coalesce("past_due_share", F.lit(0.0)).alias("past_due_share"),
             F.coalesce("failed_payment_share", F.lit(0.0)).alias("failed_payment_share"),
+            F.coalesce(F.months_between(d, "last_invoice"), F.months_between(d, "start_date"))
+            .alias("months_since_invoice"),
+            F.coalesce("live_siblings", F.lit(0.0)).alias("live_siblings"),
+            F.when(F.col("due_so_far") > 0,
+                   F.coalesce("paid_so_far", F.lit(0.0)) / F.col("due_so_far"))
+            .otherwise(F.lit(1.0)).alias("paid_ratio"),
             F.coalesce(F.col("product_id").cast("string"), F.lit("none")).alias("product_key"),
             F.coalesce("plan_name", F.lit("none")).alias("tier"),
             F.coalesce("customer_method", F.lit("none")).alias("customer_method"),
