@@ -21,6 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_CONF = "spark.checkpoint.dir"
 
+# Version of the stored-state layout (bucketing, log partitioning).  State
+# written under another layout is never read, so a changed layout starts
+# from an empty state instead of misreading old files.
+STATE_LAYOUT = "v2"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -68,7 +73,7 @@ def state_folder(spark: SparkSession, job: str, location: str) -> str:
     checkpoints) must survive between runs, so it lives in the shared
     folder under a name derived from the job and the source it reads.
     """
-    return f"{shared_folder(spark)}/mrrkit_state/{job}/{_digest(location)}"
+    return f"{shared_folder(spark)}/mrrkit_state/{STATE_LAYOUT}/{job}/{_digest(location)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
