@@ -318,16 +318,27 @@ def net_revenue_retention(
 
 
 def overlapping_subscriptions(spine: DataFrame) -> DataFrame:
-    """Customer months with two or more live subscriptions of one product."""
-    return (
-        spine.groupBy("customer_id", "product_id", "billing_month")
-        .agg(F.array_sort(F.collect_set("subscription_id")).alias("subscription_ids"))
-        .withColumn("live_subscriptions", F.size("subscription_ids").cast("bigint"))
+    """Customer months with two or more live subscriptions of one product.
+
+    Groups are counted first (distinct subscriptions per customer, product
+    and month, reduced map-side), and the sorted id lists are built only for
+    the groups that overlap, not for the single-subscription groups that
+    make up nearly all of the spine.
+    """
+    keys = ["customer_id", "product_id", "billing_month"]
+    members = spine.select(*keys, "subscription_id").distinct()
+    overlapping = (
+        members.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("live_subscriptions"))
         .where(F.col("live_subscriptions") >= 2)
-        .select(
-            "customer_id", "product_id", "billing_month", "live_subscriptions",
-            "subscription_ids",
-        )
+    )
+    lists = (
+        members.join(overlapping.select(*keys), keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.array_sort(F.collect_list("subscription_id")).alias("subscription_ids"))
+    )
+    return overlapping.join(lists, keys).select(
+        *keys, "live_subscriptions", "subscription_ids"
     )
 
 
