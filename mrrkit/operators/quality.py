@@ -477,15 +477,15 @@ def _grain_selects() -> list[str]:
     return out
 
 
-def _checks_sql(selects: list[str]) -> str:
+def _union_of_checks_sql(selects: list[str]) -> str:
     return f"WITH {_relation_ctes()}\n" + "\nUNION ALL\n".join(selects)
 
 
-NULL_VIOLATIONS_SQL = _checks_sql(_null_selects())
-DUPLICATE_KEY_VALUES_SQL = _checks_sql(_unique_selects())
-ACCEPTED_VALUE_VIOLATIONS_SQL = _checks_sql(_accepted_selects())
-ORPHAN_REFERENCES_SQL = _checks_sql(_orphan_selects())
-GRAIN_VIOLATIONS_SQL = _checks_sql(_grain_selects())
+NULL_VIOLATIONS_SQL = _union_of_checks_sql(_null_selects())
+DUPLICATE_KEY_VALUES_SQL = _union_of_checks_sql(_unique_selects())
+ACCEPTED_VALUE_VIOLATIONS_SQL = _union_of_checks_sql(_accepted_selects())
+ORPHAN_REFERENCES_SQL = _union_of_checks_sql(_orphan_selects())
+GRAIN_VIOLATIONS_SQL = _union_of_checks_sql(_grain_selects())
 
 
 def _quality_report_sql() -> str:
