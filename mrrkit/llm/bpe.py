@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import regex
@@ -21,9 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from mrrkit.llm.texts import map_texts
 
 #: How byte-level tokenizers split a text into words, before any merge.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded words that a task remembers; beyond that it forgets them all and starts anew.
-REMEMBERED_WORDS = 400_000
+WORDS = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts that are all ASCII, which a simpler matcher splits in half the time.
+ASCII_WORDS = r""" ?[A-Za-z]+|'s|'t|'re|'ve|'m|'ll|'d| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
+#: Encoded words that a process remembers; beyond that it forgets them all and starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,40 +61,46 @@ class ByteBPE:
             raise ValueError("only byte-level BPE without a normalizer or a prefix space is read")
         vocab, letters = model["vocab"], byte_letters()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.ranks = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+        # By the left symbol, then by the right one; the last entry is for -1, a symbol that is gone.
+        self.ranks: list[dict[int, int]] = [{} for _ in range(max(vocab.values()) + 2)]
+        for rank, (a, b) in enumerate(pairs):
+            self.ranks[vocab[a]][vocab[b]] = rank
         self.merged = [vocab[a + b] for a, b in pairs]
         self.byte_ids = {b: vocab[letter] for letter, b in letters.items()}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.strings = {i: bytes(letters[c] for c in token) for token, i in vocab.items()}
         self.strings |= {i: token.encode() for token, i in self.special.items()}
-        self.find_words = regex.compile(WORDS).findall
+        self.any_words, self.ascii_words = regex.compile(WORDS).findall, re.compile(ASCII_WORDS, re.ASCII).findall
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split if self.special else None
         self.words = _Words(self.encode_word)
 
     def encode_word(self, word: str) -> bytes:
         ids = [self.byte_ids[b] for b in word.encode()]
-        n, rank_of = len(ids), self.ranks.get
+        n, ranks = len(ids), self.ranks
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         # An entry is rank * n + position: the best rank first, then the leftmost pair.
-        queue = [rank * n + i for i in range(n - 1) if (rank := rank_of((ids[i], ids[i + 1]))) is not None]
+        queue = [rank * n + i for i in range(n - 1) if (rank := ranks[ids[i]].get(ids[i + 1])) is not None]
         heapify(queue)
         while queue:
             rank, i = divmod(heappop(queue), n)
             j = after[i]
-            if j == n or rank_of((ids[i], ids[j])) != rank:
+            if j == n or ranks[ids[i]].get(ids[j]) != rank:
                 continue
             ids[i], ids[j] = self.merged[rank], -1
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                if (rank := rank_of((ids[i], ids[k]))) is not None:
+                if (rank := ranks[ids[i]].get(ids[k])) is not None:
                     heappush(queue, rank * n + i)
             h = before[i]
-            if h >= 0 and (rank := rank_of((ids[h], ids[i]))) is not None:
+            if h >= 0 and (rank := ranks[ids[h]].get(ids[i])) is not None:
                 heappush(queue, rank * n + h)
         return array("I", [i for i in ids if i >= 0]).tobytes()
 
+    def find_words(self, text: str) -> list[str]:
+        return self.ascii_words(text) if text.isascii() else self.any_words(text)
+
     def encode(self, text: str) -> bytes:
         """The text's ids as native unsigned 32-bit integers."""
         if self.cut is None:
@@ -109,6 +119,12 @@ class ByteBPE:
         return joined.decode("utf-8", "replace").encode()
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(source: str) -> ByteBPE:
+    """A process keeps its tokenizer, and so the words it remembers, from task to task."""
+    return ByteBPE(source)
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Replace a text by ``ids`` (packed little-endian unsigned 32-bit integers), ``n_tokens`` and ``decoded``.
 
@@ -120,7 +136,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Da
     shared = docs.sparkSession.sparkContext.broadcast(source)  # a vocabulary file, a few MB
 
     def make():
-        bpe = ByteBPE(shared.value)
+        bpe = tokenizer_of(shared.value)
 
         def work(texts: list[bytes]) -> list[list]:
             ids = [bpe.encode((t or b"").decode()) for t in texts]
