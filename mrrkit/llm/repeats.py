@@ -36,8 +36,8 @@ NAME_BYTES = 16
 #: Passages in a segment, at most; longer runs of one name make several segments.
 SEGMENT_PASSAGES = 31
 SEGMENT_BYTES = SEGMENT_PASSAGES + MATCH_BYTES - 1
-#: Segments in one index, but for a single name that has more; places then take 21 bits.
-INDEX_BYTES = (1 << 21) - 1
+#: Segments in one index, but for a single name that has more; such an index fits a processor's cache.
+INDEX_BYTES = 1 << 16
 
 _MIX = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)))
 
@@ -116,26 +116,27 @@ class RunLengthIndex:
     def _suffix_order(text: np.ndarray, left: np.ndarray) -> np.ndarray:
         """All positions in the order of what follows them, by doubling sorted lengths from 5 bytes on."""
         n = len(text)
+        packed, low = n < 1 << 21, np.uint64(21)
+        places = np.arange(n, dtype=np.uint64)
         missing = np.uint64(8) * np.maximum(0, 5 - left).astype(np.uint64)
         first = (_eights(text) >> np.uint64(24)) >> missing << missing
         # Of two suffixes with the same bytes and zeros, the one that ends earlier comes first.
         keys = first << np.uint64(3) | np.minimum(left, 5).astype(np.uint64)
         length, rank = 5, np.empty(n, np.uint64)
         while True:
-            if n < 1 << 21:
+            if packed:
                 # Sorting keys with their places in them is much faster than sorting places by keys.
-                held = np.sort(keys << np.uint64(21) | np.arange(n, dtype=np.uint64))
-                order = (held & np.uint64((1 << 21) - 1)).astype(np.int64)
+                keys = np.sort(keys << low | places)
+                order = (keys & np.uint64((1 << 21) - 1)).astype(np.int64)
+                keys >>= low
             else:
                 order = np.argsort(keys, kind="stable")
+                keys = keys[order]
             if length >= SEGMENT_BYTES:
                 return order
-            sorted_keys = keys[order]
-            rank[order] = np.cumsum(np.concatenate([[0], sorted_keys[1:] != sorted_keys[:-1]]), dtype=np.uint64)
-            later = np.zeros(n, np.uint64)
-            on = np.flatnonzero(left > length)
-            later[on] = rank[on + length] + np.uint64(1)
-            keys = rank << np.uint64(21 if n < 1 << 21 else 32) | later
+            rank[order] = np.cumsum(np.concatenate([[False], keys[1:] != keys[:-1]]), dtype=np.uint64)
+            keys = rank << np.uint64(21 if packed else 32)
+            keys[:-length] |= (rank[length:] + np.uint64(1)) * (left[:-length] > length)
             length *= 2
 
     @staticmethod
@@ -146,10 +147,9 @@ class RunLengthIndex:
         while len(going):
             at = found[going]
             differ = eights[some[going] + at] ^ eights[others[going] + at]
-            # Leading zero bytes are equal ones.
-            equal = np.full(len(going), 8)
-            for byte in range(7, -1, -1):
-                equal[differ >> np.uint64(8 * (7 - byte)) & np.uint64(255) != 0] = byte
+            # Leading zero bytes are equal ones; the highest bit is kept from being rounded up.
+            highest = np.frexp((differ & ~(differ >> np.uint64(1))).astype(np.float64))[1]
+            equal = 8 - (highest + 7) // 8
             found[going] = np.minimum(at + equal, most[going])
             going = going[(equal == 8) & (found[going] < most[going])]
         return found
@@ -278,11 +278,13 @@ def _index_pieces(names: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
     order = np.argsort(names, kind="stable")
     ends = np.cumsum(sizes[order])
     last_of_name = np.flatnonzero(np.concatenate([names[order][1:] != names[order][:-1], [True]]))
-    a = 0
+    name_ends = ends[last_of_name]
+    a = done = 0  # rows and names so far
     while a < len(order):
         held = ends[a - 1] if a else 0
-        fit = last_of_name[(last_of_name >= a) & (ends[last_of_name] - held <= INDEX_BYTES)]
-        b = (fit[-1] if len(fit) else last_of_name[np.searchsorted(last_of_name, a)]) + 1
+        fit = int(np.searchsorted(name_ends, held + INDEX_BYTES, side="right"))
+        done = max(done + 1, fit)
+        b = int(last_of_name[done - 1]) + 1
         yield order[a:b]
         a = b
 
