@@ -26,8 +26,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines that many documents share, and documents of which nothing is left."""
-    return line_dedup.drop_common_lines(docs).where("n_dropped < n_lines").select(*docs.columns)
+    """Drop lines that many documents share; a document that loses them all stays, with an empty text."""
+    kept = line_dedup.drop_common_lines(docs).select(*docs.columns)
+    return kept.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text")).cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
