@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date, month_start
+from mrrkit.operators.restatements import utc_timestamp
 
 DEFAULT_NOW = dt.datetime(2027, 1, 2, 0, 0, 0)
 ONE_DAY_SECONDS = 86_400
@@ -220,7 +221,7 @@ def source_freshness(
 
 def grade_freshness(latest: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Add age_seconds and status to (table_name, max_loaded_at) rows."""
-    micros = F.unix_micros(F.lit(now)) - F.unix_micros(F.col("max_loaded_at"))
+    micros = F.unix_micros(utc_timestamp(now)) - F.unix_micros(F.col("max_loaded_at"))
     age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return latest.select(
         "table_name",

@@ -8,32 +8,15 @@ subscription is linked to the junctions of its start and end dates.  The
 components are the same, but the edge count is linear in the number of
 subscriptions even when hundreds of seats change plan on one day.
 
-Components are found by min-label propagation with pointer jumping, written
-as joins and grouped minimums:
-
-1. a junction takes the smallest label of its subscriptions;
-2. a subscription takes the smallest label of its junctions (or keeps its own);
-3. pointer jumping: a subscription takes the label of its label.
-
-Labels only decrease and always name a member of the component, so the
-fixpoint labels every member with the component's smallest subscription_id.
-Jumping shortens long chains geometrically instead of one step per round.
-Every round is written as a table in the shared folder, which cuts the
-lineage and survives lost executors; a round's files are removed once the
-next round has been written.  Subscriptions that touch no junction
-never enter the loop.
+Subscriptions that touch no junction never enter the search for components.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrkit.sources.sinks import cut_lineage, remove_folder, shared_folder
-
-MAX_ROUNDS = 200
+from mrrkit.operators.components import connected_components
 
 
 def succession_edges(enriched: DataFrame) -> DataFrame:
@@ -51,54 +34,20 @@ def succession_edges(enriched: DataFrame) -> DataFrame:
     return starts.unionByName(ends).join(junctions, ["customer_id", "day"], "inner").distinct()
 
 
-def chain_labels(enriched: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def chain_labels(enriched: DataFrame) -> DataFrame:
     """(subscription_id, chain_id) for every subscription that touches a junction."""
-    spark = enriched.sparkSession
-    base = f"{shared_folder(spark)}/mrrkit_cuts/chains-{uuid.uuid4().hex}"
-    edges = cut_lineage(succession_edges(enriched), f"{base}/edges")
-    labels = cut_lineage(
-        edges.select("subscription_id").distinct().withColumn("label", F.col("subscription_id")),
-        f"{base}/round-0",
+    links = succession_edges(enriched)
+    # Each junction is named by its smallest subscription, which all others there are linked to.
+    smallest = links.groupBy("customer_id", "day").agg(F.min("subscription_id").alias("first_id"))
+    edges = links.join(smallest, ["customer_id", "day"])
+    return connected_components(edges, "subscription_id", "first_id").select(
+        F.col("node").alias("subscription_id"), F.col("component").alias("chain_id")
     )
-    for step in range(1, max_rounds + 1):
-        junction = (
-            edges.join(labels, "subscription_id")
-            .groupBy("customer_id", "day")
-            .agg(F.min("label").alias("jlabel"))
-        )
-        pulled = (
-            edges.join(junction, ["customer_id", "day"])
-            .groupBy("subscription_id")
-            .agg(F.min("jlabel").alias("pulled"))
-        )
-        stepped = labels.join(pulled, "subscription_id", "left").select(
-            "subscription_id",
-            F.least("label", F.coalesce("pulled", "label")).alias("label"),
-            F.col("label").alias("old"),
-        )
-        target = stepped.select(
-            F.col("subscription_id").alias("label"), F.col("label").alias("jumped")
-        )
-        new = cut_lineage(
-            stepped.join(target, "label", "left").select(
-                "subscription_id",
-                F.least("label", F.coalesce("jumped", "label")).alias("label"),
-                "old",
-            ),
-            f"{base}/round-{step}",
-        )
-        # The previous round is no longer read by anything: drop its files.
-        remove_folder(spark, f"{base}/round-{step - 1}")
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("subscription_id", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "chain_id")
-    raise RuntimeError(f"succession chains did not converge in {max_rounds} rounds")
 
 
-def subscription_chains(enriched: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def subscription_chains(enriched: DataFrame) -> DataFrame:
     """One row per subscription: its chain (smallest member id) and the chain's size."""
-    labels = chain_labels(enriched, max_rounds)
+    labels = chain_labels(enriched)
     members = enriched.select("subscription_id", "customer_id").join(
         labels, "subscription_id", "left"
     ).withColumn("chain_id", F.coalesce("chain_id", "subscription_id"))

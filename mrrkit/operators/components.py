@@ -61,7 +61,8 @@ def connected_components(edges: DataFrame, node: str, other: str) -> DataFrame:
             F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node", "other")).alias("digest")
         ).first()
         if state == before or not state["n"]:
-            return links.select("node", F.col("other").alias("component"))
+            roots = links.select(F.col("other").alias("node"), F.col("other").alias("component")).distinct()
+            return links.select("node", F.col("other").alias("component")).unionByName(roots)
         before, step = state, step + 1
         links = cut_lineage(_small_star(_large_star(links)), f"{base}/round-{step}")
         remove_folder(spark, f"{base}/round-{step - 1}")

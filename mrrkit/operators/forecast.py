@@ -1,7 +1,6 @@
 """Twelve-month MRR forecast per product from the monthly history.
 
-Each (product, measure) series over the last ``window`` months up to
-``as_of`` gets an ordinary least-squares line, fitted in closed form from
+Each (product, measure) series up to ``as_of``, or its last ``window`` months, gets an ordinary least-squares line, fitted in closed form from
 five grouped sums (n, sum x, sum y, sum xy, sum x^2).  The fit is a single
 aggregation per product, so it runs on executors however long the history
 is, and the forecast rows come from exploding the horizon on each product's
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date, month_start
 
 MEASURES = ("gross_mrr", "net_mrr", "collected_mrr")
-DEFAULT_WINDOW = 24
 DEFAULT_HORIZON = 12
 
 
@@ -42,16 +40,16 @@ def product_history(billed: DataFrame, collected: DataFrame) -> DataFrame:
 def mrr_forecast(
     history: DataFrame,
     as_of: dt.date | str = DEFAULT_AS_OF,
-    window: int = DEFAULT_WINDOW,
+    window: int | None = None,
     horizon: int = DEFAULT_HORIZON,
 ) -> DataFrame:
     """Linear-trend forecast of each measure per product for ``horizon`` months."""
     last = month_start(F.lit(as_date(as_of)))
-    first = F.add_months(last, -(window - 1))
-    x = F.months_between("billing_month", first).cast("double")
-    recent = history.where(
-        (F.col("billing_month") >= first) & (F.col("billing_month") <= last)
-    ).withColumn("x", x)
+    # Months are counted from as_of back, so the line needs no first month.
+    recent = history.where(F.col("billing_month") <= last)
+    if window is not None:
+        recent = recent.where(F.col("billing_month") > F.add_months(last, -window))
+    recent = recent.withColumn("x", F.months_between("billing_month", last).cast("double"))
     sums = [F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum(F.col("x") ** 2).alias("sxx")]
     for m in MEASURES:
         sums += [F.sum(m).alias(f"sy_{m}"), F.sum(F.col("x") * F.col(m)).alias(f"sxy_{m}")]
@@ -68,7 +66,7 @@ def mrr_forecast(
         "product_id", "n", *[f"a_{m}" for m in MEASURES], *[f"b_{m}" for m in MEASURES],
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_ahead"),
     )
-    xf = F.lit(float(window - 1)) + F.col("months_ahead")
+    xf = F.col("months_ahead")
     return ahead.select(
         "product_id",
         F.add_months(last, F.col("months_ahead")).alias("forecast_month"),

@@ -2,7 +2,7 @@
 
 Each job keeps its state (stored table, received-rows log, stream
 checkpoint) in a folder of its own under the shared folder, derived from the
-job name and the source location, so reruns over the same source resume
+job name, the source location and a report's ``as_of``, so reruns over the same source resume
 where the last run stopped.  Streams run with an ``availableNow`` trigger:
 they process everything that has arrived, commit, and stop; scheduling the
 job again picks up new files.
@@ -34,6 +34,8 @@ def raw_stream(spark: SparkSession, location: str, table: str, max_files: int =
     filtered to that file name.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", max_files)
+    # By default files a week older than the newest one seen are skipped; a late file must count.
+    reader = reader.option("maxFileAge", "36500d")
     path = source_path(location, table)
     if is_directory(spark, path):
         return reader.parquet(path)
@@ -47,11 +49,12 @@ def _run_report_stream(
     invoices = ws.staged("invoices") if measure == "collected_mrr" else None
     report = RestatingReport(
         spark, measure, ws.enriched(), invoices,
-        state_folder(spark, f"streaming_{measure}", location), as_of,
+        state_folder(spark, f"streaming_{measure}/{ws.as_of}", location), as_of,
     )
     query = report.start(raw_stream(spark, location, stream_table))
     query.awaitTermination()
     report.initialize()
+    report.refresh()
     return report.read()
 
 

@@ -418,7 +418,7 @@ def subscription_chain_summary(spark: SparkSession, location: str) -> DataFrame:
 
 
 def mrr_forecast(
-    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window: int = 24, horizon: int = 12
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, window: int | None = None, horizon: int = 12
 ) -> DataFrame:
     """Linear-trend forecast of gross, net and collected MRR per product."""
     from mrrkit.operators import forecast

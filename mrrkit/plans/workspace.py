@@ -46,7 +46,8 @@ class Workspace:
     @property
     def output_root(self) -> str:
         if self._output_root is None:
-            self._output_root = default_output_root(self.spark, self.job, self.location)
+            self._output_root = default_output_root(
+                self.spark, f"{self.job}/{self.as_of}-{self.yearly_match}", self.location)
         return self._output_root
 
     def output_path(self, name: str) -> str:

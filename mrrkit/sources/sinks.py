@@ -24,7 +24,7 @@ _SHARED_CONF = "spark.checkpoint.dir"
 # Version of the stored-state layout (bucketing, log partitioning).  State
 # written under another layout is never read, so a changed layout starts
 # from an empty state instead of misreading old files.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -8,8 +8,8 @@ fixed number of month buckets (``month_bucket``), not single months: far
 future stop dates (a 9999-12-31 sentinel spans about 96,000 months) would
 otherwise make one folder per month.
 
-1. The batch's rows are appended to a received-rows log, partitioned by the
-   month bucket of their invoice month and by batch id.  Replaying a batch
+1. The batch's rows are appended to a received-rows log, partitioned by a
+   bucket and by batch id (invoices by their month, payments by their invoice).  Replaying a batch
    after a failure rewrites the same partitions, so no row is ever counted
    twice.
 2. The months the batch feeds are found by matching its rows to the spine of
@@ -22,6 +22,11 @@ otherwise make one folder per month.
    so after the whole stream the stored report equals the batch report over
    all rows.
 
+Subscriptions, plans and, for payments, invoices change between runs too.  A
+digest of these tables is kept with the report; when it differs, the report is
+written anew from all received rows, so payments that came before their
+invoice, and new or changed subscriptions, all count.
+
 Progress (which source files were processed) is kept in the stream's
 checkpoint under the job's state folder; a restarted stream resumes from the
 last committed batch.
@@ -106,6 +111,7 @@ class RestatingReport:
         self.yearly_match = yearly_match
         root = state_path.rstrip("/")
         self.report_path = f"{root}/report"
+        self.digest_path = f"{root}/tables"
         self.log_path = f"{root}/received"
         self.checkpoint_path = f"{root}/checkpoint"
 
@@ -125,11 +131,9 @@ class RestatingReport:
     def received(self, invoice_buckets: list[int] | None = None) -> DataFrame:
         """Staged rows received so far, optionally only those of some invoice-month buckets.
 
-        The log is partitioned by the month bucket of the invoice month, so
-        a bucket filter prunes whole folders.  A payment is logged once per
-        distinct bucket of its invoice's rows; within one bucket every
-        payment of an invoice is present, so per-invoice sums are taken per
-        bucket and any one bucket's sum is the invoice's total.
+        The log of invoices is partitioned by the month bucket of the invoice
+        month, so a bucket filter prunes whole folders.  Payments do not know
+        that month; theirs is partitioned by invoice and always read in full.
         """
         schema = self._log_schema()
         if path_exists(self.spark, self.log_path):
@@ -145,13 +149,9 @@ class RestatingReport:
         if self.measure == "net_mrr":
             return staged.withColumn(
                 "invoice_bucket", month_bucket(F.trunc("invoice_date", "month")))
-        months = self.invoices.select(
-            "invoice_id",
-            month_bucket(F.trunc("invoice_date", "month")).alias("invoice_bucket"),
-        ).distinct()
-        paid = staged.where(F.col("payment_status") == "success")
-        # Payments of unknown invoices can never be collected revenue.
-        return paid.join(months, "invoice_id", "inner")
+        # A payment may come before its invoice, so all are kept, whatever invoices are known.
+        return staged.where(F.col("payment_status") == "success").withColumn(
+            "invoice_bucket", F.pmod(F.xxhash64("invoice_id"), F.lit(MONTH_BUCKETS)).cast("int"))
 
     # report -------------------------------------------------------------------
     def _spine(self) -> DataFrame:
@@ -163,14 +163,8 @@ class RestatingReport:
             ledger = ledgers.billed_from_spine(spine, received.drop("invoice_bucket"),
                                                self.yearly_match)
             return reports.net_mrr(ledger)
-        per_invoice = (
-            received.groupBy("invoice_id", "invoice_bucket")
-            .agg(F.sum("amount_paid").alias("amount_paid"))
-            .groupBy("invoice_id")
-            .agg(F.max("amount_paid").alias("amount_paid"))
-            .withColumn("payment_status", F.lit("success"))
-        )
-        ledger = ledgers.collected_from_spine(spine, self.invoices, per_invoice, self.yearly_match)
+        ledger_rows = received.select("invoice_id", "amount_paid", "payment_status")
+        ledger = ledgers.collected_from_spine(spine, self.invoices, ledger_rows, self.yearly_match)
         return reports.collected_mrr(ledger)
 
     def _bucketed(self, report: DataFrame) -> DataFrame:
@@ -192,11 +186,32 @@ class RestatingReport:
         its presence tells a restarted job that the report is complete.
         """
         if not committed(self.spark, self.report_path):
-            publish_table(
-                self._bucketed(self._report_for(self._spine())).hint("rebalance", "month_bucket"),
-                self.report_path,
-                partition_by=["month_bucket"],
-            )
+            self._rebuild(self._tables_digest())
+
+    def _tables_digest(self) -> tuple:
+        """Row counts and summed row hashes of the tables that the report reads beside its stream."""
+        found = []
+        for table in filter(None, (self.enriched, self.invoices)):
+            row = F.xxhash64(*table.columns).cast("decimal(20,0)")
+            found += table.agg(F.count(F.lit(1)), F.sum(row).cast("string")).first()
+        return tuple(map(str, found))
+
+    def _rebuild(self, digest: tuple) -> None:
+        publish_table(
+            self._bucketed(self._report_for(self._spine())).hint("rebalance", "month_bucket"),
+            self.report_path,
+            partition_by=["month_bucket"],
+        )
+        # Written last: if the run stops before, the next one rebuilds again.
+        publish_table(self.spark.createDataFrame([(" ".join(digest),)], "digest string"), self.digest_path)
+
+    def refresh(self) -> None:
+        """Write the whole report anew if the tables beside the stream have changed."""
+        digest = self._tables_digest()
+        if committed(self.spark, self.digest_path):
+            if self.spark.read.parquet(self.digest_path).first()["digest"] == " ".join(digest):
+                return
+        self._rebuild(digest)
 
     def read(self) -> DataFrame:
         """The stored report, columns in report order."""
@@ -258,7 +273,8 @@ class RestatingReport:
             if not touched:
                 return
             spine = self._spine().where(month_bucket("billing_month").isin(touched))
-            self._write(self._report_for(spine, self._feeding_buckets(touched)))
+            feeding = self._feeding_buckets(touched) if self.measure == "net_mrr" else None
+            self._write(self._report_for(spine, feeding))
         finally:
             logged.unpersist()
 

@@ -71,6 +71,26 @@ def test_collected_stream_restates_months_as_late_payments_land(spark, staged_so
     assert _rows(continuous.streaming_collected_mrr(spark, dst)) == expected
 
 
+REPORT = ["billing_month", "product_id", "plan_id", "plan_name", "billing_type", "collected_mrr"]
+
+
+def test_collected_stream_counts_payments_that_land_before_their_invoice(spark, staged_source):
+    _, dst = staged_source
+    full = {t: spark.read.parquet(f"{dst}/{t}.parquet.full") for t in ["plans", "subscriptions", "invoices", "payments"]}
+    full["plans"].write.parquet(f"{dst}/plans.parquet")
+    late = F.col("subscription_id") % 7 == 0
+    _land(spark, dst, "subscriptions", full["subscriptions"].where(~late))
+    _land(spark, dst, "payments", full["payments"])
+    for part in _slices(full["invoices"]):
+        _land(spark, dst, "invoices", part)
+        got = _rows(continuous.streaming_collected_mrr(spark, dst).select(REPORT))
+        assert got == _rows(jobs.collected_mrr(spark, dst).select(REPORT))
+    _land(spark, dst, "subscriptions", full["subscriptions"].where(late))
+    for as_of in ("2025-06-30", "2026-12-31"):
+        got = _rows(continuous.streaming_collected_mrr(spark, dst, as_of).select(REPORT))
+        assert got == _rows(jobs.collected_mrr(spark, dst, as_of).select(REPORT))
+
+
 def _bucket_files(report_folder: str) -> dict[str, set[str]]:
     return {
         entry: set(os.listdir(os.path.join(report_folder, entry)))
@@ -90,7 +110,7 @@ def test_a_late_batch_rewrites_only_the_buckets_it_touches(spark, staged_source)
     _land(spark, dst, "payments", payments.join(late.select("payment_id"), "payment_id",
                                                  "left_anti"))
     continuous.streaming_collected_mrr(spark, dst)
-    report = os.path.join(state_folder(spark, "streaming_collected_mrr", dst), "report")
+    report = os.path.join(state_folder(spark, "streaming_collected_mrr/2026-12-31", dst), "report")
     before = _bucket_files(report)
     _land(spark, dst, "payments", late)
     got = _rows(continuous.streaming_collected_mrr(spark, dst))
