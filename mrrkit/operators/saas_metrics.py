@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mrrkit.functions.amounts import strict_monthly
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date, month_start
 
 
@@ -63,11 +64,38 @@ def gross_revenue_retention(
     )
 
 
-def arr_snapshot(billed: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+def priced_months(spine: DataFrame) -> DataFrame:
+    """The month spine with each subscription's monthly list price, whatever was invoiced."""
+    return spine.withColumn("gross_monthly_amount", strict_monthly("plan_price"))
+
+
+def customer_reactivations(spine: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Returns of customers after at least one month without a live subscription.
+
+    Months are summed per customer first, so a customer with very many
+    subscriptions still is one row a month.
+    """
+    months = (
+        priced_months(spine).where(F.col("billing_month") <= month_start(F.lit(as_date(as_of))))
+        .groupBy("customer_id", "billing_month")
+        .agg(F.coalesce(F.sum("gross_monthly_amount"), F.lit(0.0)).alias("mrr_after"))
+    )
+    before = Window.partitionBy("customer_id").orderBy("billing_month")
+    away = F.months_between("billing_month", "last_month").cast("int") - 1
+    return (
+        months.withColumn("last_month", F.lag("billing_month").over(before))
+        .withColumn("mrr_before", F.lag("mrr_after").over(before))
+        .where(away > 0)
+        .select("customer_id", F.col("billing_month").alias("return_month"), "last_month",
+                away.alias("months_away"), "mrr_before", "mrr_after")
+    )
+
+
+def arr_snapshot(priced: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """ARR per customer and product: twelve times the gross MRR of the ``as_of`` month."""
     month = month_start(F.lit(as_date(as_of)))
     return (
-        billed.where(F.col("billing_month") == month)
+        priced.where(F.col("billing_month") == month)
         .groupBy("customer_id", "product_id")
         .agg(F.sum("gross_monthly_amount").alias("gross_mrr"))
         .where(F.col("gross_mrr").isNotNull())
@@ -81,7 +109,7 @@ FLAT_TOLERANCE = 1e-9
 
 
 def customer_arr_bridge(
-    billed: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months_back: int = 12
+    priced: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF, months_back: int = 12
 ) -> DataFrame:
     """Each customer's ARR ``months_back`` months before ``as_of`` and at ``as_of``.
 
@@ -89,11 +117,11 @@ def customer_arr_bridge(
     none).  movement is 'new' (from 0), 'churned' (to 0), 'expansion',
     'contraction' or 'flat' (equal within a relative 1e-9).  Customers with
     no ARR at either end are left out.  One pass over the two months of the
-    ledger, grouped by customer.
+    priced spine, grouped by customer.
     """
     to_month = month_start(F.lit(as_date(as_of)))
     from_month = F.add_months(to_month, -months_back)
-    both = billed.where(
+    both = priced.where(
         (F.col("billing_month") == to_month) | (F.col("billing_month") == from_month)
     )
     per_customer = both.groupBy("customer_id").agg(
@@ -157,31 +185,40 @@ WHERE base.billing_month <= DATE '{last}'
 GROUP BY base.billing_month"""
 
 
+PRICED_CTE = """priced AS (
+    SELECT *, CASE WHEN billing_type = 'yearly' THEN plan_price / 12
+                   WHEN billing_type = 'monthly' THEN plan_price END AS gross_monthly_amount
+    FROM spine
+)"""
+
+
 def _arr_sql() -> str:
-    from mrrkit.operators.ledgers import ledger_ctes
+    from mrrkit.operators.ledgers import spine_ctes
 
     last = DEFAULT_AS_OF.replace(day=1).isoformat()
-    return f"""WITH {ledger_ctes()}
+    return f"""WITH {spine_ctes()},
+{PRICED_CTE}
 SELECT customer_id, product_id, sum(gross_monthly_amount) AS gross_mrr,
        sum(gross_monthly_amount) * 12 AS arr
-FROM billed WHERE billing_month = DATE '{last}'
+FROM priced WHERE billing_month = DATE '{last}'
 GROUP BY customer_id, product_id
 HAVING sum(gross_monthly_amount) IS NOT NULL"""
 
 
 def _arr_bridge_sql() -> str:
-    from mrrkit.operators.ledgers import ledger_ctes
+    from mrrkit.operators.ledgers import spine_ctes
 
     to_month = DEFAULT_AS_OF.replace(day=1)
     from_month = to_month.replace(year=to_month.year - 1)
-    return f"""WITH {ledger_ctes()},
+    return f"""WITH {spine_ctes()},
+{PRICED_CTE},
 ends AS (
     SELECT customer_id,
            coalesce(sum(gross_monthly_amount) FILTER (WHERE billing_month = DATE '{from_month}'), 0)
                * 12 AS arr_from,
            coalesce(sum(gross_monthly_amount) FILTER (WHERE billing_month = DATE '{to_month}'), 0)
                * 12 AS arr_to
-    FROM billed
+    FROM priced
     WHERE billing_month IN (DATE '{from_month}', DATE '{to_month}')
     GROUP BY customer_id
 )
@@ -195,7 +232,27 @@ SELECT customer_id, arr_from, arr_to, arr_to - arr_from AS arr_change,
 FROM ends WHERE arr_from > 0 OR arr_to > 0"""
 
 
+def _reactivations_sql() -> str:
+    from mrrkit.operators.ledgers import spine_ctes
+
+    return f"""WITH {spine_ctes()},
+{PRICED_CTE},
+live AS (SELECT customer_id, billing_month, coalesce(sum(gross_monthly_amount), 0) AS mrr
+         FROM priced WHERE billing_month <= DATE '{DEFAULT_AS_OF.isoformat()}'
+         GROUP BY customer_id, billing_month),
+back AS (SELECT r.customer_id, r.billing_month AS return_month, r.mrr AS mrr_after,
+                (SELECT max(e.billing_month) FROM live e
+                 WHERE e.customer_id = r.customer_id AND e.billing_month < r.billing_month) AS last_month
+         FROM live r)
+SELECT b.customer_id, b.return_month, b.last_month,
+       CAST(date_diff('month', b.last_month, b.return_month) - 1 AS INTEGER) AS months_away,
+       e.mrr AS mrr_before, b.mrr_after
+FROM back b JOIN live e ON e.customer_id = b.customer_id AND e.billing_month = b.last_month
+WHERE date_diff('month', b.last_month, b.return_month) > 1"""
+
+
 SAAS_QUICK_RATIO_SQL = _quick_ratio_sql()
 CUSTOMER_ARR_BRIDGE_SQL = _arr_bridge_sql()
 GROSS_REVENUE_RETENTION_SQL = _grr_sql()
 ARR_SNAPSHOT_SQL = _arr_sql()
+CUSTOMER_REACTIVATIONS_SQL = _reactivations_sql()

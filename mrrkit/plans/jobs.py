@@ -447,7 +447,15 @@ def arr_snapshot(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> Dat
     """Annual recurring revenue per customer and product at ``as_of``."""
     from mrrkit.operators import saas_metrics
 
-    return saas_metrics.arr_snapshot(_ws(spark, location, as_of).billed(), as_of)
+    spine = _ws(spark, location, as_of).spine()
+    return saas_metrics.arr_snapshot(saas_metrics.priced_months(spine), as_of)
+
+
+def customer_reactivations(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Customers who came back after a break, with their MRR before and after it."""
+    from mrrkit.operators import saas_metrics
+
+    return saas_metrics.customer_reactivations(_ws(spark, location, as_of).spine(), as_of)
 
 
 def customer_arr_bridge(
@@ -456,9 +464,8 @@ def customer_arr_bridge(
     """Each customer's ARR a year before ``as_of`` and at ``as_of``, with its movement."""
     from mrrkit.operators import saas_metrics
 
-    return saas_metrics.customer_arr_bridge(
-        _ws(spark, location, as_of).billed(), as_of, months_back
-    )
+    spine = _ws(spark, location, as_of).spine()
+    return saas_metrics.customer_arr_bridge(saas_metrics.priced_months(spine), as_of, months_back)
 
 
 def churn_propensity(

@@ -255,3 +255,36 @@ def test_movement_net_is_new_plus_expansion_minus_churn_and_contraction(spark):
     march = [r for r in rows if r.billing_month == d("2024-03-01")][0]
     assert (march.new_mrr, march.expansion_mrr, march.churned_mrr) == (50.0, 30.0, 60.0)
     assert march.net_mrr_movement == 50.0 + 30.0 - 60.0 - 0.0
+
+
+def test_arr_ignores_adjustment_invoices_and_reactivations_need_a_break(spark):
+    from mrrkit.operators import saas_metrics
+
+    case = Case(
+        spark,
+        [sub(1, M30, "2023-01-01", "2023-03-10", "cancelled", "2023-03-10"), sub(2, M60, "2023-06-05"),
+         sub(3, M30, "2023-01-01", "2023-02-10", "upgraded", customer=7), sub(4, M60, "2023-03-01", customer=7)],
+        [inv(1, 2, "2024-12-05", 60.0), inv(2, 2, "2024-12-20", 5.0)],
+    )
+    spine = ledgers.month_spine(case.enriched, "2024-12-31")
+    arr = saas_metrics.arr_snapshot(saas_metrics.priced_months(spine), "2024-12-31").collect()
+    assert {r.customer_id: r.arr for r in arr} == {100: 720.0, 7: 720.0}
+    back = saas_metrics.customer_reactivations(spine, "2024-12-31").collect()
+    assert [tuple(r) for r in back] == [(100, d("2023-06-01"), d("2023-03-01"), 2, 30.0, 60.0)]
+
+
+def test_freshness_does_not_depend_on_the_time_zone_of_the_driver(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from mrrkit.operators.billing import source_freshness
+
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        loads = spark.sql("SELECT timestamp'2027-01-01 00:00:00 UTC' AS loaded_at")
+        row = source_freshness({"t": loads}, dt.datetime(2027, 1, 2)).select("age_seconds", "status").first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert tuple(row) == (86_400, "pass")
