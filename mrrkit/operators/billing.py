@@ -29,12 +29,15 @@ def latest_rows(raw: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def latest_invoices(raw_invoices: DataFrame) -> DataFrame:
-    """Latest delivered version of each invoice, total_due read as amount_due."""
-    return latest_rows(
-        raw_invoices.withColumnRenamed("total_due", "amount_due"),
-        "invoice_id",
-        ["subscription_id", "invoice_date", "amount_due", "invoice_status"],
-    )
+    """Latest delivered version of each invoice, total_due read as amount_due.
+
+    Each column is its own aggregate (equally late rows are copies), so a
+    caller that leaves out the status text gets a hash aggregate.
+    """
+    columns = {"subscription_id": "subscription_id", "invoice_date": "invoice_date",
+               "total_due": "amount_due", "invoice_status": "invoice_status"}
+    return raw_invoices.groupBy("invoice_id").agg(
+        *[F.max_by(raw, "loaded_at").alias(name) for raw, name in columns.items()])
 
 
 def unpaid_invoices(

@@ -50,6 +50,9 @@ LEDGER_KEY_COLUMNS = [
 ]
 BILLED_COLUMNS = LEDGER_KEY_COLUMNS + ["gross_monthly_amount", "net_monthly_amount"]
 COLLECTED_COLUMNS = LEDGER_KEY_COLUMNS + ["collected_monthly_amount"]
+MONTH_COLUMNS = [
+    "subscription_id", "customer_id", "plan_id", "product_id", "plan_name", "billing_type", "billing_month",
+]
 PAID_INVOICE_COLUMNS = [
     "invoice_id", "subscription_id", "invoice_date", "invoice_status", "collected_amount",
     "invoice_month",
@@ -160,6 +163,41 @@ def billed_from_spine(
     )
 
 
+def billed_months(
+    spine: DataFrame, invoices: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
+) -> DataFrame:
+    """The billed ledger with the invoices of one month summed: one row per spine row.
+
+    Reports only add up the ledger, so the invoices are summed per
+    subscription and month before the join.  The list price counts once per
+    matching invoice, as in the ledger.  The spine is built and shuffled once,
+    and a key has one row on the invoice side, however often it was invoiced.
+    """
+    totals = invoices.groupBy(
+        "subscription_id", month_start("invoice_date").alias("lookup_month")
+    ).agg(F.count(F.lit(1)).alias("matches"), F.sum("amount_due").alias("amount_due"))
+    months = keyed_spine(spine, yearly_match).join(totals, ["subscription_id", "lookup_month"], "left")
+    return months.select(
+        *MONTH_COLUMNS,
+        (strict_monthly("plan_price") * F.coalesce("matches", F.lit(1))).alias("gross_monthly_amount"),
+        strict_monthly("amount_due").alias("net_monthly_amount"),
+    )
+
+
+def collected_months(
+    spine: DataFrame, invoices: DataFrame, payments: DataFrame, yearly_match: str = SUBSCRIPTION_YEAR
+) -> DataFrame:
+    """The collected ledger with the payments of one month summed: one row per spine row."""
+    totals = (
+        paid_invoices(collected_per_invoice(payments), invoices)
+        .groupBy("subscription_id", F.col("invoice_month").alias("lookup_month"))
+        .agg(F.sum("collected_amount").alias("collected_amount"))
+    )
+    months = keyed_spine(spine, yearly_match).join(totals, ["subscription_id", "lookup_month"], "left")
+    return months.select(
+        *MONTH_COLUMNS, strict_monthly("collected_amount").alias("collected_monthly_amount"))
+
+
 def collected_per_invoice(payments: DataFrame) -> DataFrame:
     """Sum of successful payment amounts per invoice.
 

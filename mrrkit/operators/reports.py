@@ -15,8 +15,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date, month_start
+from mrrkit.operators.calendars import fill_months
 
 DIMS = ["billing_month", "product_id", "plan_id", "plan_name", "billing_type"]
 MOVEMENT_DIMS = ["billing_month", "product_id", "plan_id", "billing_type"]
@@ -126,41 +128,25 @@ def revenue_at_risk(net: DataFrame, collected: DataFrame) -> DataFrame:
 def mrr_bridge(gross: DataFrame, movements: DataFrame) -> DataFrame:
     """Opening to closing gross MRR per month against the booked net movement.
 
-    The month range runs from the earliest to the latest month of the gross
-    report with no gaps; the calendar is generated from those two bounds, so
-    it has one row per month, not per subscription.
+    The months run from the earliest to the latest of the gross report with no
+    gaps.  Gross is summed once; a month opens with what the one before closed with.
     """
-    g = gross.groupBy("billing_month").agg(
-        F.coalesce(F.sum("gross_mrr"), F.lit(0.0)).alias("g")
+    closing = gross.groupBy("billing_month").agg(
+        F.coalesce(F.sum("gross_mrr"), F.lit(0.0)).alias("closing_gross")
     )
-    n = (
+    booked = (
         movements.where(F.col("billing_month").isNotNull())
         .groupBy("billing_month")
-        .agg(F.sum("net_mrr_movement").alias("n"))
-    )
-    calendar = g.agg(
-        F.min("billing_month").alias("lo"), F.max("billing_month").alias("hi")
-    ).select(
-        F.explode(
-            F.when(
-                F.col("lo").isNotNull(),
-                F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH")),
-            )
-        ).alias("billing_month")
-    )
-    closing = g.select("billing_month", F.col("g").alias("closing"))
-    opening = g.select(
-        F.add_months("billing_month", 1).alias("billing_month"), F.col("g").alias("opening")
+        .agg(F.sum("net_mrr_movement").alias("booked"))
     )
+    in_order = Window.orderBy("billing_month")
     return (
-        calendar.join(closing, "billing_month", "left")
-        .join(opening, "billing_month", "left")
-        .join(n, "billing_month", "left")
+        fill_months(closing, [], "billing_month", ["closing_gross"])
+        .withColumn("opening_gross", F.lag("closing_gross", 1, 0.0).over(in_order))
+        .join(booked, "billing_month", "left")
         .select(
-            "billing_month",
-            F.coalesce("opening", F.lit(0.0)).alias("opening_gross"),
-            F.coalesce("closing", F.lit(0.0)).alias("closing_gross"),
-            F.coalesce("n", F.lit(0.0)).alias("net_movement"),
+            "billing_month", "opening_gross", "closing_gross",
+            F.coalesce("booked", F.lit(0.0)).alias("net_movement"),
         )
         .withColumn(
             "unexplained",
@@ -218,6 +204,12 @@ def customer_mrr(billed: DataFrame, collected: DataFrame) -> DataFrame:
     )
 
 
+def customer_gross(billed: DataFrame) -> DataFrame:
+    """Gross MRR per customer and month."""
+    return billed.groupBy("customer_id", "billing_month").agg(
+        F.sum("gross_monthly_amount").alias("gross_mrr"))
+
+
 def top_customers_by_mrr(customer_month: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-gross customers per month, ties at the boundary kept.
 
@@ -236,8 +228,6 @@ def top_customers_by_mrr(customer_month: DataFrame, k: int = 10) -> DataFrame:
     No window ever holds more than ``k`` rows of a month, however many
     customers a month has or how many share one value.
     """
-    from pyspark.sql.window import Window
-
     valued = customer_month.where(F.col("gross_mrr").isNotNull()).select(
         "billing_month", "customer_id", "gross_mrr"
     )

@@ -116,7 +116,7 @@ def gross_mrr(
 ) -> DataFrame:
     """Gross MRR report, written as a table, oldest month first."""
     ws = _ws(spark, location, as_of, output_root=output_root, job="gross_mrr")
-    stored = publish_table(reports.gross_mrr(ws.billed()), ws.output_path("gross_mrr"))
+    stored = publish_table(reports.gross_mrr(ws.billed_months()), ws.output_path("gross_mrr"))
     return reports.oldest_first(stored)
 
 
@@ -125,14 +125,14 @@ def net_mrr(
 ) -> DataFrame:
     """Net MRR report (yearly invoices matched by subscription year), written as a table."""
     ws = _ws(spark, location, as_of, output_root=output_root, job="net_mrr")
-    stored = publish_table(reports.net_mrr(ws.billed()), ws.output_path("net_mrr"))
+    stored = publish_table(reports.net_mrr(ws.billed_months()), ws.output_path("net_mrr"))
     return reports.oldest_first(stored)
 
 
 def net_mrr_invoice_month(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Net MRR with yearly invoices matched only in their own month."""
     ws = _ws(spark, location, as_of, INVOICE_MONTH)
-    return reports.oldest_first(reports.net_mrr(ws.billed()))
+    return reports.oldest_first(reports.net_mrr(ws.billed_months()))
 
 
 def collected_mrr(
@@ -140,7 +140,7 @@ def collected_mrr(
 ) -> DataFrame:
     """Collected MRR report, written as a table, newest month first."""
     ws = _ws(spark, location, as_of, output_root=output_root, job="collected_mrr")
-    stored = publish_table(reports.collected_mrr(ws.collected()), ws.output_path("collected_mrr"))
+    stored = publish_table(reports.collected_mrr(ws.collected_months()), ws.output_path("collected_mrr"))
     return reports.newest_first(stored)
 
 
@@ -149,36 +149,36 @@ def collected_mrr_invoice_month(
 ) -> DataFrame:
     """Collected MRR with yearly payments matched only in the invoice's own month."""
     ws = _ws(spark, location, as_of, INVOICE_MONTH)
-    return reports.newest_first(reports.collected_mrr(ws.collected()))
+    return reports.newest_first(reports.collected_mrr(ws.collected_months()))
 
 
 def total_mrr(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Company-wide gross, net and collected MRR per month."""
     ws = _ws(spark, location, as_of)
-    return reports.total_mrr(ws.billed(), ws.collected())
+    return reports.total_mrr(ws.billed_months(), ws.collected_months())
 
 
 def mrr_by_product(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Gross, net and collected MRR per month and product."""
     ws = _ws(spark, location, as_of)
-    return reports.mrr_by_product(ws.billed(), ws.collected())
+    return reports.mrr_by_product(ws.billed_months(), ws.collected_months())
 
 
 def mrr_by_billing_type(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Gross, net and collected MRR per month and billing type."""
     ws = _ws(spark, location, as_of)
-    return reports.mrr_by_billing_type(ws.billed(), ws.collected())
+    return reports.mrr_by_billing_type(ws.billed_months(), ws.collected_months())
 
 
 def discount_gap(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Gross minus net per month and plan, uninvoiced months in the gap."""
-    return reports.discount_gap(_ws(spark, location, as_of).billed())
+    return reports.discount_gap(_ws(spark, location, as_of).billed_months())
 
 
 def revenue_at_risk(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Invoiced but uncollected MRR per month and plan."""
     ws = _ws(spark, location, as_of)
-    return reports.revenue_at_risk(reports.net_mrr(ws.billed()), reports.collected_mrr(ws.collected()))
+    return reports.revenue_at_risk(reports.net_mrr(ws.billed_months()), reports.collected_mrr(ws.collected_months()))
 
 
 def subscriber_counts(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -194,14 +194,20 @@ def uninvoiced_billing_months(spark: SparkSession, location: str, as_of=DEFAULT_
 def customer_mrr(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Gross, net and collected MRR per customer and month."""
     ws = _ws(spark, location, as_of)
-    return reports.customer_mrr(ws.billed(), ws.collected())
+    return reports.customer_mrr(ws.billed_months(), ws.collected_months())
 
 
 def top_customers_by_mrr(
     spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, k: int = 10
 ) -> DataFrame:
-    """The k highest-gross customers per month, ties at the boundary kept."""
-    return reports.top_customers_by_mrr(customer_mrr(spark, location, as_of), k)
+    """The k highest-gross customers per month, ties at the boundary kept.
+
+    The customers' months are stored first: ranks are matched to customers by
+    value, and a sum that is computed twice may differ in its last digit.
+    """
+    ws = _ws(spark, location, as_of, job="top_customers_by_mrr")
+    months = publish_table(reports.customer_gross(ws.billed_months()), ws.output_path("customer_months"))
+    return reports.top_customers_by_mrr(months, k)
 
 
 def customer_lifetime_revenue(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -216,7 +222,8 @@ def cohort_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) ->
 
 def net_revenue_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Twelve-month net revenue retention per month."""
-    return reports.net_revenue_retention(customer_mrr(spark, location, as_of), as_of)
+    return reports.net_revenue_retention(
+        reports.customer_gross(_ws(spark, location, as_of).billed_months()), as_of)
 
 
 def overlapping_subscriptions(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -276,7 +283,7 @@ def mrr_bridge(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataF
     """Opening to closing gross MRR per month against the net movement."""
     ws = _ws(spark, location, as_of)
     return reports.mrr_bridge(
-        reports.gross_mrr(ws.billed()), movements.mrr_movements(ws.events())
+        reports.gross_mrr(ws.billed_months()), movements.mrr_movements(ws.events())
     )
 
 
@@ -396,8 +403,8 @@ def collected_mrr_restatements(
     ws = _ws(spark, location, as_of)
     early_invoices = staging.stage(restatements.loaded_by(ws.raw("invoices"), cutoff), "invoices")
     early_payments = staging.stage(restatements.loaded_by(ws.raw("payments"), cutoff), "payments")
-    before = reports.collected_mrr(ws.collected(early_invoices, early_payments))
-    after = reports.collected_mrr(ws.collected())
+    before = reports.collected_mrr(ws.collected_months(early_invoices, early_payments))
+    after = reports.collected_mrr(ws.collected_months())
     return restatements.restatements(before, after, "collected_mrr")
 
 
@@ -424,7 +431,7 @@ def mrr_forecast(
     from mrrkit.operators import forecast
 
     ws = _ws(spark, location, as_of)
-    history = forecast.product_history(ws.billed(), ws.collected())
+    history = forecast.product_history(ws.billed_months(), ws.collected_months())
     return forecast.mrr_forecast(history, as_of, window, horizon)
 
 
@@ -440,7 +447,8 @@ def gross_revenue_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS
     """Twelve-month gross revenue retention per month."""
     from mrrkit.operators import saas_metrics
 
-    return saas_metrics.gross_revenue_retention(customer_mrr(spark, location, as_of), as_of)
+    return saas_metrics.gross_revenue_retention(
+        reports.customer_gross(_ws(spark, location, as_of).billed_months()), as_of)
 
 
 def arr_snapshot(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -1,7 +1,8 @@
 """One run's view of the sources: staged tables and shared intermediates.
 
 A :class:`Workspace` binds a source location, one ``as_of`` and the yearly
-matching rule, so every output of a run sees the same parameters.  Nothing
+matching rule, so every output of a run sees the same parameters.  With a
+``database``, the raw tables are its named tables instead of files.  Nothing
 is read until an action runs; each accessor returns a lazy plan.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mrrkit.functions.periods import DEFAULT_AS_OF, SUBSCRIPTION_YEAR, as_date
 from mrrkit.operators import ledgers, movements
 from mrrkit.operators.staging import stage
-from mrrkit.sources.raw import read_source
+from mrrkit.sources.raw import read_source, read_table
 from mrrkit.sources.schemas import RAW_TABLES
 from mrrkit.sources.sinks import default_output_root
 
@@ -28,6 +29,7 @@ class Workspace:
         yearly_match: str = SUBSCRIPTION_YEAR,
         output_root: str | None = None,
         job: str = "tables",
+        database: str | None = None,
     ):
         self.spark = spark
         self.location = location
@@ -35,6 +37,7 @@ class Workspace:
         self.yearly_match = yearly_match
         self._output_root = output_root
         self.job = job
+        self.database = database
         self._memo: dict[str, DataFrame] = {}
 
     def _once(self, key: str, build) -> DataFrame:
@@ -55,6 +58,8 @@ class Workspace:
 
     # raw and staged tables ------------------------------------------------
     def raw(self, name: str) -> DataFrame:
+        if self.database is not None:
+            return self._once(f"raw:{name}", lambda: read_table(self.spark, self.database, name))
         return self._once(f"raw:{name}", lambda: read_source(self.spark, self.location, name))
 
     def staged(self, name: str) -> DataFrame:
@@ -90,6 +95,17 @@ class Workspace:
         return self._once("collected", lambda: ledgers.collected_from_spine(
             self.spine(), self.staged("invoices"), self.staged("payments"), self.yearly_match))
 
+    def billed_months(self) -> DataFrame:
+        return self._once("billed_months", lambda: ledgers.billed_months(
+            self.spine(), self.staged("invoices"), self.yearly_match))
+
+    def collected_months(
+        self, invoices: DataFrame | None = None, payments: DataFrame | None = None
+    ) -> DataFrame:
+        inv = self.staged("invoices") if invoices is None else invoices
+        pay = self.staged("payments") if payments is None else payments
+        return ledgers.collected_months(self.spine(), inv, pay, self.yearly_match)
+
     def events(self) -> DataFrame:
         return self._once("events", lambda: movements.movement_events(self.enriched()))
 
