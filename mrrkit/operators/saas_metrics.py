@@ -91,6 +91,34 @@ def customer_reactivations(spine: DataFrame, as_of: dt.date | str = DEFAULT_AS_O
     )
 
 
+def subscription_survival(enriched: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Kaplan-Meier curve per plan: the share not yet cancelled after each number of months.
+
+    Subscriptions are counted per plan and tenure first; the running figures
+    are taken over those counts.
+    """
+    horizon = F.lit(as_date(as_of))
+    left = F.coalesce("cancel_date", "end_date")
+    until = month_start(F.least(left, horizon))
+    counts = (
+        enriched.where(F.col("start_date") <= horizon)
+        .select("plan_id",
+                F.months_between(until, month_start("start_date")).cast("int").alias("tenure_months"),
+                F.coalesce((F.col("status") == "cancelled") & (left <= horizon), F.lit(False)).alias("lost"))
+        .where(F.col("tenure_months") >= 0)
+        .groupBy("plan_id", "tenure_months")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if("lost").alias("lost"))
+    )
+    tenures = Window.partitionBy("plan_id").orderBy("tenure_months")
+    at_risk = F.sum("n").over(tenures.rowsBetween(0, Window.unboundedFollowing))
+    kept = 1 - F.col("lost") / F.col("at_risk")
+    return (
+        counts.withColumn("at_risk", at_risk).where(F.col("lost") > 0)
+        .select("plan_id", "tenure_months", "at_risk", "lost",
+                F.product(kept).over(tenures.rowsBetween(Window.unboundedPreceding, 0)).alias("survival"))
+    )
+
+
 def arr_snapshot(priced: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """ARR per customer and product: twelve times the gross MRR of the ``as_of`` month."""
     month = month_start(F.lit(as_date(as_of)))
@@ -256,3 +284,14 @@ CUSTOMER_ARR_BRIDGE_SQL = _arr_bridge_sql()
 GROSS_REVENUE_RETENTION_SQL = _grr_sql()
 ARR_SNAPSHOT_SQL = _arr_sql()
 CUSTOMER_REACTIVATIONS_SQL = _reactivations_sql()
+
+SUBSCRIPTION_SURVIVAL_SQL = """WITH t AS (
+    SELECT s.plan_id, coalesce(cancel_date, end_date) AS gone, status,
+           date_diff('month', start_date, least(coalesce(cancel_date, end_date, DATE '2026-12-31'), DATE '2026-12-31')) AS tenure
+    FROM subscriptions s JOIN plans p ON p.plan_id = s.plan_id WHERE start_date <= DATE '2026-12-31'),
+c AS (SELECT plan_id, tenure, count(*) FILTER (status = 'cancelled' AND gone <= DATE '2026-12-31') AS lost
+      FROM t WHERE tenure >= 0 GROUP BY ALL HAVING lost > 0),
+r AS (SELECT *, (SELECT count(*) FROM t WHERE t.plan_id = c.plan_id AND t.tenure >= c.tenure) AS at_risk FROM c)
+SELECT plan_id, tenure, at_risk, lost,
+       product(1 - lost / at_risk) OVER (PARTITION BY plan_id ORDER BY tenure)
+FROM r"""

@@ -13,21 +13,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, INVOICE_MONTH, SUBSCRIPTION_YEAR
 from mrrkit.operators import (
     approx,
     billing,
     chains,
+    discount_cost,
     ledgers,
+    loads,
     movements,
     quality,
+    receivables,
     reports,
     restatements,
     staging,
 )
 from mrrkit.sources.schemas import FRESHNESS_TABLES
-from mrrkit.sources.sinks import publish_table, publish_view
+from mrrkit.sources.raw import register_sources
+from mrrkit.sources.sinks import default_database, publish_named_table, publish_table, publish_view
 from mrrkit.plans.workspace import Workspace
 
 
@@ -335,10 +340,88 @@ def discount_window_violations(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def discount_cost_by_code(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """MRR given up per discount code and month."""
+    ws = _ws(spark, location, as_of)
+    return discount_cost.discount_cost_by_code(
+        ws.spine(), ws.raw("invoices"), ws.staged("line_items"), ws.staged("subscription_discounts"),
+        ws.staged("discounts"))
+
+
+def customer_account_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Every invoice and successful payment per customer, with the running balance."""
+    ws = _ws(spark, location)
+    return receivables.customer_account_statement(
+        ws.raw("invoices"), ws.staged("payments"), ws.staged("subscriptions"))
+
+
+def receivables_by_month_end(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What was still owed at each month end, by the month in which it was invoiced."""
+    ws = _ws(spark, location, as_of)
+    return receivables.receivables_by_month_end(ws.raw("invoices"), ws.staged("payments"), as_of)
+
+
+def failed_payment_recovery(spark: SparkSession, location: str) -> DataFrame:
+    """What retries collected of invoices whose first payment attempt failed."""
+    return receivables.failed_payment_recovery(_ws(spark, location).staged("payments"))
+
+
+def deferred_revenue_rollforward(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Opening and closing deferred revenue per product and month."""
+    ws = _ws(spark, location, as_of)
+    return receivables.deferred_revenue_rollforward(ws.raw("invoices"), ws.enriched(), as_of)
+
+
+# ---------------------------------------------------------------------------
+# Reports between catalog tables
+
+
+def publish_revenue_catalog(
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF,
+    source_database: str | None = None, report_database: str | None = None,
+) -> DataFrame:
+    """Build the four revenue reports from named tables, publish them by name and join them up.
+
+    Without a ``source_database``, the tables of ``location`` are first named
+    in a database of their own.  The result has one row per month, product,
+    plan and billing type found in any of the published reports.
+    """
+    if source_database is None:
+        source_database = default_database("billing", location)
+        register_sources(spark, location, source_database)
+    report_database = report_database or default_database("revenue", location)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {report_database}")
+    ws = Workspace(spark, location, as_of, job=f"catalog/{report_database}", database=source_database)
+    built = {
+        "mart__gross_mrr": reports.gross_mrr(ws.billed_months()),
+        "mart__net_mrr": reports.net_mrr(ws.billed_months()),
+        "mart__collected_mrr": reports.collected_mrr(ws.collected_months()),
+        "mart__movements_mrr": movements.mrr_movements(ws.events()),
+    }
+    published = [
+        publish_named_table(report, f"{report_database}.{name}", ws.output_path(name))
+        for name, report in built.items()
+    ]
+    measures = [c for report in published for c in report.columns if c.endswith(("_mrr", "_movement"))]
+    stacked = published[0]
+    for report in published[1:]:
+        stacked = stacked.unionByName(report, allowMissingColumns=True)
+    return stacked.groupBy(*reports.MOVEMENT_DIMS).agg(*[F.sum(m).alias(m) for m in measures])
+
+
 # ---------------------------------------------------------------------------
 # Data checks
 
 
+def source_load_gaps(
+    spark: SparkSession, location: str, now=billing.DEFAULT_NOW,
+    limits: loads.LoadLimits = loads.LoadLimits(), overrides=loads.EXEMPT,
+) -> DataFrame:
+    """Periods in which a raw table went without a load for longer than its limit."""
+    ws = _ws(spark, location)
+    return loads.source_load_gaps({t: ws.raw(t) for t in FRESHNESS_TABLES}, now, limits, overrides)
+
+
 def invalid_subscription_periods(spark: SparkSession, location: str) -> DataFrame:
     return billing.invalid_subscription_periods(_ws(spark, location).staged("subscriptions"))
 
@@ -451,6 +534,13 @@ def gross_revenue_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS
         reports.customer_gross(_ws(spark, location, as_of).billed_months()), as_of)
 
 
+def subscription_survival(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Share of each plan's subscriptions not yet cancelled after each number of months."""
+    from mrrkit.operators import saas_metrics
+
+    return saas_metrics.subscription_survival(_ws(spark, location, as_of).enriched(), as_of)
+
+
 def arr_snapshot(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Annual recurring revenue per customer and product at ``as_of``."""
     from mrrkit.operators import saas_metrics

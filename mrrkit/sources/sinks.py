@@ -55,6 +55,11 @@ def _digest(location: str) -> str:
     return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
 
 
+def default_database(kind: str, location: str) -> str:
+    """A database name of its own for each source location."""
+    return f"{kind}_{_digest(location)}"
+
+
 def default_output_root(spark: SparkSession, job: str = "tables", location: str = "") -> str:
     """Where a job stores its tables unless told otherwise.
 
@@ -115,6 +120,12 @@ def publish_table(
     return df.sparkSession.read.parquet(path)
 
 
+def publish_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name`` (``database.table``) in full, stored at ``path``, and read it by name."""
+    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def cut_lineage(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and return a scan of it.
 
