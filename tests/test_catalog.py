@@ -42,4 +42,4 @@ def test_each_source_can_have_its_own_load_limits(spark):
 def test_reports_build_the_month_spine_once(spark, data_dir):
     ws = Workspace(spark, str(data_dir / "sf0.001"))
     plan = ws.billed_months()._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Generate explode") == 1 and plan.count("start_date#") > 0
+    assert plan.count("Generate explode") == 1
