@@ -32,9 +32,16 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one that names the group."""
-    groups = simhash.near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies: the one that names the group.
+
+    Ids may be missing or stand on different texts, so a text's hash tells such documents apart.
+    """
+    missing = F.col("doc_id").isNull()
+    row = F.struct(missing, F.coalesce("doc_id", F.lit(0)), F.xxhash64(F.coalesce("text", F.lit(""))))
+    rows = docs.withColumn("_row", row)
+    groups = simhash.near_duplicates(rows, "_row").where("doc_id = component_id")
+    names = groups.select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(names, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

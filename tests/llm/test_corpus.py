@@ -306,6 +306,14 @@ def test_pipeline_steps_keep_columns_and_take_odd_rows(spark, docs, none, data_d
     assert len(kept) == simhash.near_duplicates(docs).select("component_id").distinct().count()
 
 
+def test_one_of_each_group_with_missing_and_repeated_ids(spark):
+    first, second, third = prose(60), prose(60), prose(60)
+    rows = [(1, first), (5, first), (5, second), (7, second), (None, third), (None, third), (None, first), (9, None), (None, "")]
+    frame = spark.createDataFrame([(i, t, "aa", "s", 0) for i, t in rows], DOCS)
+    kept = corpus_pipeline.one_of_each_group(spark, frame, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (5, second), (None, third), (9, None)])
+
+
 def test_pipeline(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     found = corpus_pipeline.run(spark, folder)
