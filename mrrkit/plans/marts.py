@@ -24,12 +24,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, SUBSCRIPTION_YEAR
-from mrrkit.operators import movements, reports
+from mrrkit.operators import cleaning, movements, reports
 from mrrkit.operators.reports import DIMS
 from mrrkit.plans.workspace import Workspace
 from mrrkit.sources.schemas import RAW_TABLES
@@ -117,6 +118,26 @@ def refresh_revenue_marts(
     return spark.createDataFrame(rows, "output_name string, kind string, row_count bigint")
 
 
+def clean_billing_tables(spark: SparkSession, location: str, output_root: str | None = None) -> DataFrame:
+    """Write the clean rows of each raw table, and a quarantine of the rows that break a check, which it returns.
+
+    Every run replaces all ten tables in full.
+    """
+    ws = Workspace(spark, location, output_root=output_root, job="clean_billing")
+    cuts = f"{shared_folder(spark)}/mrrkit_cuts/clean-{uuid.uuid4().hex}"
+    clean: dict[str, DataFrame] = {}
+    bad = []
+    try:
+        for table in RAW_TABLES:  # tables stand after those that they refer to
+            checked = cut_lineage(cleaning.with_failed_columns(ws.raw(table), table, clean), f"{cuts}/{table}")
+            passed = checked.where(F.size("failed_columns") == 0).drop("failed_columns")
+            clean[table] = publish_table(passed, ws.output_path(table))
+            bad.append(cleaning.quarantined(checked, table))
+        return publish_table(reduce(DataFrame.unionByName, bad), ws.output_path("quarantine"))
+    finally:
+        remove_folder(spark, cuts)
+
+
 def _count(df: DataFrame, name: str, kind: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("output_name"), F.lit(kind).alias("kind"), "row_count"
