@@ -27,6 +27,10 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.amounts import lenient_monthly
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date
+from mrrkit.operators.cleaning import latest_rows
+from mrrkit.operators.restatements import loaded_by
+from mrrkit.operators.staging import stage
+from mrrkit.sources.sinks import cut_lineage
 
 DEFAULT_HORIZON_MONTHS = 6
 NUMERIC_FEATURES = [
@@ -44,6 +48,12 @@ def live_at(enriched: DataFrame, day: dt.date) -> DataFrame:
     return enriched.where((F.col("start_date") <= d) & (stop.isNull() | (stop > d)))
 
 
+def known_by(raw: DataFrame, table: str, day: dt.date) -> DataFrame:
+    """Staged rows as loaded by the end of ``day``; of rows delivered again, the latest by then."""
+    midnight = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return stage(latest_rows(loaded_by(raw, midnight)), table)
+
+
 def features_at(
     enriched: DataFrame,
     invoices: DataFrame,
@@ -51,7 +61,11 @@ def features_at(
     customers: DataFrame,
     day: dt.date,
 ) -> DataFrame:
-    """One feature row per subscription live at ``day``, using only rows dated by then."""
+    """One feature row per subscription live at ``day``, from what was dated and loaded by then.
+
+    Invoices, payments and customers are raw tables.  Subscriptions are stored in
+    their present state only, so they are judged by their dates.
+    """
     d = F.lit(day)
     live = live_at(enriched, day)
 
@@ -66,7 +80,7 @@ def features_at(
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("customer_subscriptions"))
     )
-    inv = invoices.where(F.col("invoice_date") <= d)
+    inv = known_by(invoices, "invoices", day).where(F.col("invoice_date") <= d)
     per_sub_invoices = inv.groupBy("subscription_id").agg(
         F.count(F.lit(1)).alias("invoices_so_far"),
         F.avg(F.when(F.col("invoice_status") == "past_due", 1.0).otherwise(0.0)).alias(
@@ -78,36 +92,29 @@ def features_at(
     siblings = live.groupBy("customer_id").agg(
         (F.count(F.lit(1)) - 1).cast("double").alias("live_siblings")
     )
-    attempts = (
-        payments.where(F.col("payment_date") <= d)
+    per_invoice = (
+        known_by(payments, "payments", day).where(F.col("payment_date") <= d)
         .groupBy("invoice_id")
         .agg(
             F.count(F.lit(1)).alias("attempts"),
-            F.count(F.when(F.col("payment_status") == "failed", 1)).alias("failed"),
+            F.count_if(F.col("payment_status") == "failed").alias("failed"),
+            F.sum(F.when(F.col("payment_status") == "success", F.col("amount_paid"))).alias("paid"),
         )
     )
     per_sub_payments = (
-        inv.select("invoice_id", "subscription_id").distinct()
-        .join(attempts, "invoice_id")
+        inv.select("invoice_id", "subscription_id")
+        .join(per_invoice, "invoice_id")
         .groupBy("subscription_id")
-        .agg((F.sum("failed") / F.sum("attempts")).alias("failed_payment_share"))
+        .agg((F.sum("failed") / F.sum("attempts")).alias("failed_payment_share"), F.sum("paid").alias("paid_so_far"))
     )
-    paid = (
-        payments.where((F.col("payment_date") <= d) & (F.col("payment_status") == "success"))
-        .groupBy("invoice_id").agg(F.sum("amount_paid").alias("paid"))
-        .join(inv.select("invoice_id", "subscription_id").distinct(), "invoice_id")
-        .groupBy("subscription_id").agg(F.sum("paid").alias("paid_so_far"))
-    )
-    method = (
-        customers.groupBy("customer_id")
-        .agg(F.max_by("payment_method", "loaded_at").alias("customer_method"))
+    method = known_by(customers, "customers", day).select(
+        "customer_id", F.col("payment_method").alias("customer_method")
     )
     return (
         live.join(continued, ["customer_id", "start_date"], "left")
         .join(earlier, "customer_id", "left")
         .join(per_sub_invoices, "subscription_id", "left")
         .join(per_sub_payments, "subscription_id", "left")
-        .join(paid, "subscription_id", "left")
         .join(siblings, "customer_id", "left")
         .join(method, "customer_id", "left")
         .select(
@@ -147,10 +154,9 @@ def label_cancellations(features: DataFrame, day: dt.date, horizon_months: int)
 
 
 def churn_pipeline() -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-        for c in CATEGORICAL_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=CATEGORICAL_FEATURES, outputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}_vec" for c in CATEGORICAL_FEATURES],
@@ -161,7 +167,7 @@ def churn_pipeline() -> Pipeline:
         outputCol="features",
     )
     model = LogisticRegression(maxIter=50, regParam=0.01, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_churn_model(training: DataFrame) -> PipelineModel:
@@ -195,7 +201,8 @@ def churn_propensity(
         features_at(enriched, invoices, payments, customers, train_day), train_day,
         horizon_months,
     )
-    model = train_churn_model(training)
+    # Each pass of the fit reads the stored rows instead of joining anew.
+    model = train_churn_model(cut_lineage(training))
     return score(model, features_at(enriched, invoices, payments, customers, as_of))
 
 

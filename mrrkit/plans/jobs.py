@@ -574,6 +574,6 @@ def churn_propensity(
 
     ws = _ws(spark, location, as_of)
     return propensity.churn_propensity(
-        ws.enriched(), ws.staged("invoices"), ws.staged("payments"), ws.raw("customers"),
+        ws.enriched(), ws.raw("invoices"), ws.raw("payments"), ws.raw("customers"),
         as_of, horizon_months,
     )

@@ -12,10 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import INVOICE_MONTH
-from mrrkit.operators import ledgers, movements, quality, reports
+from mrrkit.operators import cleaning, ledgers, movements, quality, reports
 from mrrkit.operators.billing import grade_freshness
 
-from conftest import FREE, M30, M60, OTHER18, WEEKLY7, Y300, Y600, Case, d, inv, pay, sub
+from conftest import FREE, M30, M60, OTHER18, WEEKLY7, Y300, Y600, Case, d, inv, pay, raw_frame, sub
 
 AS_OF = d("2024-06-15")
 
@@ -288,3 +288,26 @@ def test_freshness_does_not_depend_on_the_time_zone_of_the_driver(spark, monkeyp
         monkeypatch.undo()
         time.tzset()
     assert tuple(row) == (86_400, "pass")
+
+
+def test_a_bad_parent_makes_its_children_bad(spark):
+    later = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+    raw = {
+        "customers": [
+            (100, "A", "a@x", None, "Credit"), (101, "B", "b@x", None, "Credit"), (101, "B", "b@x", None, "credit", later),
+        ],
+        "subscriptions": [sub(1, M30, "2024-01-01"), sub(2, M30, None, customer=101), sub(3, M30, "2024-01-01", customer=7)],
+        "invoices": [inv(10, 1, "2024-01-01", 30.0), inv(11, 2, "2024-01-01", None)],
+    }
+    clean, bad = {}, {}
+    for table, rows in raw.items():
+        checked = cleaning.with_failed_columns(raw_frame(spark, table, rows), table, clean)
+        clean[table] = checked.where(F.size("failed_columns") == 0).drop("failed_columns")
+        bad |= {(table, r.row_key): r.failed_columns for r in cleaning.quarantined(checked, table).collect()}
+    assert bad == {
+        ("customers", 101): ["payment_method"],
+        ("subscriptions", 2): ["customer_id", "start_date"],
+        ("subscriptions", 3): ["customer_id"],
+        ("invoices", 11): ["amount_due", "subscription_id"],
+    }
+    assert [tuple(r)[0] for t in raw for r in clean[t].collect()] == [100, 1, 10]

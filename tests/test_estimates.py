@@ -6,6 +6,7 @@ computations, exact fits and held-out accuracy.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -16,6 +17,8 @@ from mrrkit.operators import approx, forecast, propensity, reports
 from mrrkit.plans import jobs
 from mrrkit.plans.workspace import Workspace
 
+from conftest import M30, Case, d, inv, pay, raw_frame, sub
+
 
 @pytest.fixture(scope="module")
 def ws(spark, data_dir):
@@ -91,7 +94,7 @@ def test_churn_model_beats_chance_on_held_out_subscriptions(ws):
 
     train_day = propensity._months_before(ws.as_of, 6)
     labelled = propensity.label_cancellations(
-        propensity.features_at(ws.enriched(), ws.staged("invoices"), ws.staged("payments"),
+        propensity.features_at(ws.enriched(), ws.raw("invoices"), ws.raw("payments"),
                                ws.raw("customers"), train_day),
         train_day, 6,
     )
@@ -108,3 +111,24 @@ def test_churn_scores_every_live_subscription(spark, data_dir):
     assert sorted(r.subscription_id for r in scored.collect()) == sorted(
         r.subscription_id for r in live.collect())
     assert scored.where((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+
+
+def test_rows_loaded_after_the_day_do_not_change_its_features(spark):
+    day, late = d("2024-06-15"), dt.datetime(2024, 6, 20, tzinfo=dt.timezone.utc)
+    case = Case(spark, [sub(1, M30, "2024-01-01")])
+    bills = [inv(10, 1, "2024-05-01", 30.0), inv(10, 1, "2024-05-01", 30.0)]
+    paid = [pay(20, 10, "2024-05-02", 15.0, "success")]
+    people = [(100, "A", None, None, "Credit")]
+
+    def features(bills, paid, people):
+        raw = [raw_frame(spark, t, r) for t, r in (("invoices", bills), ("payments", paid), ("customers", people))]
+        return propensity.features_at(case.enriched, *raw, day).first()
+
+    known = features(bills, paid, people)
+    assert (known.invoices_so_far, known.paid_ratio, known.customer_method) == (1.0, 0.5, "Credit")
+    more = features(
+        [*bills, (*inv(11, 1, "2024-06-01", 30.0, "past_due"), late)],
+        [*paid, (*pay(21, 10, "2024-05-03", 15.0, "success"), late)],
+        [*people, (100, "A", None, None, "Paypal", late)],
+    )
+    assert more == known
