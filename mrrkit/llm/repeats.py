@@ -11,6 +11,8 @@ neighbouring passages mostly share that name and travel together as one segment.
    The samples alone give, for every position, the longest match with its
    neighbour in suffix order (see :class:`RunLengthIndex`).  Long matches join
    positions into groups of equal passages, and each learns its first document.
+   A line that many documents share gives each of them its own segment of one name.
+   Such a common name has no index: its passages are dealt over all shards one by one.
 3. *Marks.*  Documents get back which of their passages came earlier elsewhere.
 
 Documents travel in as many groups as there are shuffle partitions
@@ -20,6 +22,7 @@ in one row.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +41,8 @@ SEGMENT_PASSAGES = 31
 SEGMENT_BYTES = SEGMENT_PASSAGES + MATCH_BYTES - 1
 #: Segments in one index, but for a single name that has more; such an index fits a processor's cache.
 INDEX_BYTES = 1 << 16
+#: Segments of one name that meet in an index, at most; the passages of a more common name are compared singly.
+NAME_SEGMENTS = 1 << 14
 
 _MIX = tuple(map(np.uint64, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)))
 
@@ -186,12 +191,19 @@ def _packed(columns: dict[str, list], schema: pa.Schema) -> pa.Table:
     return pa.table([pa.array(columns[f.name], f.type) for f in schema], schema)
 
 
-_NAMES = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("names", pa.binary())])
+_NAMES = pa.schema([
+    ("shard", pa.int32()), ("part", pa.int32()), ("names", pa.binary()), ("documents", pa.binary()), ("segments", pa.binary()),
+])
+_REPEATED = pa.schema([("shard", pa.int32()), ("part", pa.int32()), ("names", pa.binary()), ("common", pa.binary())])
 _SENT = pa.schema([
     ("shard", pa.int32()), ("part", pa.int32()), ("names", pa.binary()), ("bytes", pa.binary()), ("sizes", pa.binary()),
     ("documents", pa.binary()), ("segment", pa.binary()), ("number", pa.binary()), ("start", pa.binary()),
+    ("passages", pa.binary()), ("earliest", pa.binary()), ("distance", pa.binary()),
+])
+_MARKS = pa.schema([
+    ("part", pa.int32()), ("number", pa.binary()), ("start", pa.binary()), ("marks", pa.binary()),
+    ("passages", pa.binary()), ("earliest", pa.binary()),
 ])
-_MARKS = pa.schema([("part", pa.int32()), ("number", pa.binary()), ("start", pa.binary()), ("marks", pa.binary())])
 
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -201,48 +213,83 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(shards[rows[0]]), rows
 
 
+def _totals(names: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different names, and the sum of each count by name."""
+    order = np.argsort(names, kind="stable")
+    names = names[order]
+    firsts = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]])[: len(names)])
+    return names[firsts], *(np.add.reduceat(c[order], firsts, dtype=np.int64) for c in counts)
+
+
 def _send_names(table: pa.Table, shards: int) -> pa.Table:
-    """The names in a group of documents, once for each document but twice at most."""
-    names = [np.unique(segments(text)[0]) for _, _, text in _texts(table)]
-    found, counts = np.unique(np.concatenate(names), return_counts=True)
-    found = np.repeat(found, np.minimum(counts, 2))
-    out = {"shard": [], "part": [], "names": []}
+    """The names in a group of documents, with how many documents (two at most) and segments have them."""
+    names, counts = zip(*(np.unique(segments(text)[0], return_counts=True) for _, _, text in _texts(table)), strict=True)
+    names, counts = np.concatenate(names), np.concatenate(counts)
+    found, documents, counts = _totals(names, np.ones(len(names), np.int64), counts)
+    out = {f.name: [] for f in _NAMES}
     for shard, rows in _by_shard(_shard_of(found, shards)):
         out["shard"].append(shard)
         out["part"].append(table["part"][0].as_py())
         # 32 bits within a shard; the few that agree by chance only make for more segments to compare.
         out["names"].append(found[rows].astype(np.uint32).tobytes())
+        out["documents"].append(np.minimum(documents[rows], 2).astype(np.uint8).tobytes())
+        out["segments"].append(counts[rows].astype(np.uint32).tobytes())
     return _packed(out, _NAMES)
 
 
 def _repeated_names(table: pa.Table) -> pa.Table:
-    """Of the names that groups sent to a shard, those that more than one document has."""
-    names = [np.frombuffer(n.as_buffer(), np.uint32) for n in table["names"]]
-    found, counts = np.unique(np.concatenate(names), return_counts=True)
-    repeated = found[counts > 1]
-    out = {"shard": table["shard"].to_pylist(), "part": table["part"].to_pylist(), "names": []}
+    """Of the names that groups sent to a shard, those that more than one document has, the common ones apart."""
+    names, documents, counts = (
+        [np.frombuffer(n.as_buffer(), t) for n in table[c]]
+        for c, t in (("names", np.uint32), ("documents", np.uint8), ("segments", np.uint32))
+    )
+    found, documents, counts = _totals(*map(np.concatenate, (names, documents, counts)))
+    repeated, common = documents > 1, counts > NAME_SEGMENTS
+    out = {"shard": table["shard"].to_pylist(), "part": table["part"].to_pylist(), "names": [], "common": []}
     for sent in names:
-        at = np.minimum(np.searchsorted(repeated, sent), max(0, len(repeated) - 1))
-        out["names"].append(np.unique(sent[repeated[at] == sent]).tobytes() if len(repeated) else b"")
-    return _packed(out, _NAMES)
+        at = np.searchsorted(found, sent)
+        out["names"].append(np.unique(sent[repeated[at] & ~common[at]]).tobytes())
+        out["common"].append(np.unique(sent[repeated[at] & common[at]]).tobytes())
+    return _packed(out, _REPEATED)
 
 
-def _send_segments(docs: pa.Table, repeated: pa.Table, shards: int) -> pa.Table:
-    """A group's segments with repeated names: each text once, with its smallest document, and all its places."""
-    known = [
-        (np.uint64(shard) << np.uint64(32)) + np.frombuffer(names.as_buffer(), np.uint32)
-        for shard, names in zip(repeated["shard"].to_pylist(), repeated["names"], strict=True)
+def _keys(repeated: pa.Table, names: str) -> np.ndarray:
+    """The names in a column of all shards, sorted, each with its shard before it."""
+    keys = [
+        (np.uint64(shard) << np.uint64(32)) + np.frombuffer(sent.as_buffer(), np.uint32)
+        for shard, sent in zip(repeated["shard"].to_pylist(), repeated[names], strict=True)
     ]
-    known = np.sort(np.concatenate(known)) if known else np.empty(0, np.uint64)
+    return np.sort(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
+
+
+def _places_of(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where keys are among the known ones, which are sorted."""
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys) if len(known) else np.empty(0, np.int64)
+
+
+def _send_segments(docs: pa.Table, repeated: pa.Table, shards: int) -> pa.Table:
+    """A group's segments with repeated names: each text once, with its smallest document, and all its places.
+
+    Of common names, each passage goes by itself, once, with the first document that has it and the
+    distance to the last one, mostly zero.
+    """
+    known, common = _keys(repeated, "names"), _keys(repeated, "common")
     seen: dict[bytes, int] = {}
+    earliest: dict[bytes, int] = {}
+    latest: dict[bytes, int] = {}
     names, documents, segment, number, start = [], [], [], [], []
-    for n, doc_id, text in _texts(_ordered(docs)) if len(known) else ():
+    for n, doc_id, text in _texts(_ordered(docs)) if len(known) + len(common) else ():
         if doc_id is None:
             continue
         found, starts, sizes = segments(text)
         keys = (_shard_of(found, shards).astype(np.uint64) << np.uint64(32)) + found.astype(np.uint32)
-        here = np.flatnonzero(known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys)
+        here, single = _places_of(keys, known), _places_of(keys, common)
         whole = text.tobytes()
+        for a, n_passages in zip(starts[single].tolist(), sizes[single].tolist(), strict=True):
+            for i in range(a, a + n_passages):
+                passage = whole[i : i + MATCH_BYTES]
+                earliest.setdefault(passage, doc_id)
+                latest[passage] = doc_id
         for name, a, b in zip(found[here].tolist(), starts[here].tolist(), (starts + sizes + MATCH_BYTES - 1)[here].tolist(), strict=True):
             i = seen.setdefault(whole[a:b], len(seen))
             if i == len(names):
@@ -270,6 +317,17 @@ def _send_segments(docs: pa.Table, repeated: pa.Table, shards: int) -> pa.Table:
         out["segment"].append(np.where(segment[at] < 0, ~local, local).tobytes())
         out["number"].append(number[at].tobytes())
         out["start"].append(start[at].tobytes())
+        for name in ("passages", "earliest", "distance"):
+            out[name].append(None)
+    passages = list(earliest)
+    first, last = (np.fromiter(d.values(), np.int64, len(d)) for d in (earliest, latest))
+    for shard, rows in _by_shard(np.fromiter((zlib.crc32(p) % shards for p in passages), np.int64, len(passages))):
+        row = {
+            "shard": shard, "part": docs["part"][0].as_py(), "passages": b"".join([passages[i] for i in rows]),
+            "earliest": first[rows].tobytes(), "distance": (last - first)[rows].tobytes(),
+        }
+        for name, values in out.items():
+            values.append(row.get(name))
     return _packed(out, _SENT)
 
 
@@ -289,9 +347,38 @@ def _index_pieces(names: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
         a = b
 
 
-def _mark_segments(table: pa.Table) -> pa.Table:
-    """Which passages of the segments that groups sent to a shard stand in an earlier document."""
+def _mark_passages(rows: list[dict], out: dict[str, list]) -> None:
+    """Send single passages back to the groups that have them in a later document than the first."""
+    passages = [np.frombuffer(row["passages"], f"S{MATCH_BYTES}") for row in rows]
+    found, of = np.unique(np.concatenate(passages), return_inverse=True)
+    first = np.full(len(found), np.iinfo(np.int64).max)
+    np.minimum.at(first, of, np.frombuffer(b"".join([row["earliest"] for row in rows]), np.int64))
+    firsts = np.split(first[of], np.cumsum([len(p) for p in passages])[:-1])
+    for row, sent, first in zip(rows, passages, firsts, strict=True):
+        earliest, distance = (np.frombuffer(row[name], np.int64) for name in ("earliest", "distance"))
+        later = first < earliest + distance
+        out["part"].append(row["part"])
+        for name in ("number", "start", "marks"):
+            out[name].append(b"")
+        out["passages"].append(sent[later].tobytes())
+        out["earliest"].append(first[later].tobytes())
+
+
+def _mark(table: pa.Table) -> pa.Table:
+    """Which passages that groups sent to a shard stand in an earlier document."""
     rows = [{name: column.as_py() for name, column in zip(table.column_names, row, strict=True)} for row in zip(*table.columns, strict=True)]
+    out = {f.name: [] for f in _MARKS}
+    for work, some in (
+        (_mark_segments, [row for row in rows if row["passages"] is None]),
+        (_mark_passages, [row for row in rows if row["passages"] is not None]),
+    ):
+        if some:
+            work(some, out)
+    return _packed(out, _MARKS)
+
+
+def _mark_segments(rows: list[dict], out: dict[str, list]) -> None:
+    """Mark the passages of segments that stand in an earlier document, by an index of the segments."""
     seen: dict[bytes, int] = {}
     names, documents, own, sent = [], [], [], []
     for row in rows:
@@ -319,7 +406,6 @@ def _mark_segments(table: pa.Table) -> pa.Table:
         nth = np.arange(passages.sum()) - np.repeat(np.cumsum(passages) - passages, passages)
         first[np.repeat(piece, passages), nth] = found[np.repeat(starts, passages) + nth]
 
-    out = {f.name: [] for f in _MARKS}
     for row, ids, documents in zip(rows, own, sent, strict=True):
         marks = np.packbits(first[ids] < documents[:, None], axis=1, bitorder="little").view(np.uint32)[:, 0]
         whole = (np.uint64(1) << (sizes[ids] - MATCH_BYTES + 1).astype(np.uint64)) - np.uint64(1)
@@ -330,13 +416,40 @@ def _mark_segments(table: pa.Table) -> pa.Table:
         out["number"].append(np.frombuffer(row["number"], np.int32)[kept].tobytes())
         out["start"].append(np.frombuffer(row["start"], np.int32)[kept].tobytes())
         out["marks"].append(marked[kept].tobytes())
-    return _packed(out, _MARKS)
+        out["passages"].append(b"")
+        out["earliest"].append(b"")
+
+
+class _SinglePassages:
+    """Finds passages that were compared singly, wherever a text has them."""
+
+    def __init__(self, marks: pa.Table):
+        passages = b"".join(marks["passages"].to_pylist())
+        earliest = np.frombuffer(b"".join(marks["earliest"].to_pylist()), np.int64).tolist()
+        self.first = {passages[i * MATCH_BYTES : (i + 1) * MATCH_BYTES]: doc_id for i, doc_id in enumerate(earliest)}
+        self.known = np.zeros(1 << 20, bool)
+        if self.first:
+            self.known[self._hashes(np.frombuffer(passages, np.uint8))[::MATCH_BYTES]] = True
+
+    @staticmethod
+    def _hashes(text: np.ndarray) -> np.ndarray:
+        """20 bits for each passage, from its first and last eight bytes."""
+        eights, n = _eights(text), len(text) - MATCH_BYTES + 1
+        return (eights[:n] * _MIX[0] ^ eights[MATCH_BYTES - 8 :][:n]) * _MIX[1] >> np.uint64(44)
+
+    def repeated(self, doc_id: int | None, text: np.ndarray) -> list[int]:
+        """Where a document has passages that an earlier one has too."""
+        if not self.first or doc_id is None or len(text) < MATCH_BYTES:
+            return []
+        whole = text.tobytes()
+        likely = np.flatnonzero(self.known[self._hashes(text)]).tolist()
+        return [i for i in likely if self.first.get(whole[i : i + MATCH_BYTES], doc_id) < doc_id]
 
 
 def _cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
     """Cut the marked passages out of a group's documents."""
     docs = _ordered(docs)
-    texts = [text for _, _, text in _texts(docs)]
+    ids, texts = zip(*((doc_id, text) for _, doc_id, text in _texts(docs)), strict=True)
     ends = np.cumsum([len(t) for t in texts])
     whole = np.concatenate(texts)
     begins = np.zeros(len(whole) + 1, np.int32)
@@ -347,6 +460,9 @@ def _cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
     places, nth = np.nonzero(np.unpackbits(bits, bitorder="little").reshape(-1, 32))
     starts = ends - [len(t) for t in texts]
     begins[1 + starts[number[places]] + start[places] + nth] = 1
+    singles = _SinglePassages(marks)
+    for a, doc_id, text in zip(starts.tolist(), ids, texts, strict=True):
+        begins[[1 + a + i for i in singles.repeated(doc_id, text)]] = 1
     begun = np.cumsum(begins, dtype=np.int32)
     # A byte goes if a marked passage starts there or less than its length before.
     gone = begun[1:] > np.concatenate([np.zeros(MATCH_BYTES, np.int32), begun])[1 : len(whole) + 1]
@@ -372,13 +488,19 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(
         column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").cast("binary").alias("text"),
     ).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")).groupBy("part")
-    names = "shard int, part int, names binary"
-    repeated = rows.applyInArrow(lambda t: _send_names(t, groups), names).groupBy("shard").applyInArrow(_repeated_names, names)
+    to_shard = "shard int, part int, names binary"
+    repeated = (
+        rows.applyInArrow(lambda t: _send_names(t, groups), f"{to_shard}, documents binary, segments binary")
+        .groupBy("shard").applyInArrow(_repeated_names, f"{to_shard}, common binary")
+    )
     sent = rows.cogroup(repeated.groupBy("part")).applyInArrow(
         lambda docs, repeated: _send_segments(docs, repeated, groups),
-        f"{names}, bytes binary, sizes binary, documents binary, segment binary, number binary, start binary",
+        f"{to_shard}, bytes binary, sizes binary, documents binary, segment binary, number binary, start binary, "
+        "passages binary, earliest binary, distance binary",
+    )
+    marks = sent.groupBy("shard").applyInArrow(
+        _mark, "part int, number binary, start binary, marks binary, passages binary, earliest binary"
     )
-    marks = sent.groupBy("shard").applyInArrow(_mark_segments, "part int, number binary, start binary, marks binary")
     return rows.cogroup(marks.groupBy("part")).applyInArrow(
         _cut, "doc_id long, kept binary, removed array<struct<start:long,end:long>>"
     )

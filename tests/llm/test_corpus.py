@@ -8,6 +8,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import xxhash
 from hypothesis import given, settings
@@ -160,6 +162,38 @@ def test_repeated_passages(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_a_line_in_very_many_documents_is_dealt_over_all_shards(spark):
+    draw, shards = random.Random(7), 8
+    odd = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
+    line = "All of these documents have this one line, but all else is different."
+    texts = [f"{odd()}\n{line}\n{odd()}".encode() for _ in range(20_000)]
+    table = pa.table({"doc_id": range(len(texts)), "text": texts, "part": [i % shards for i in range(len(texts))]})
+    parts = [table.filter(pc.equal(table["part"], n)) for n in range(shards)]
+
+    def dealt(tables, key):
+        rows = pa.concat_tables(tables)
+        return [rows.filter(pc.equal(rows[key], n)) for n in range(shards)]
+
+    names = dealt([repeats._send_names(p, shards) for p in parts], "shard")
+    repeated = dealt([repeats._repeated_names(n) for n in names], "part")
+    sent = dealt([repeats._send_segments(p, r, shards) for p, r in zip(parts, repeated)], "shard")
+    sizes = [s.nbytes for s in sent]
+    assert max(sizes) < 1.5 * sum(sizes) / shards
+
+    found = repeats.remove_repeats(spark.createDataFrame(table.select(["doc_id", "text"]).to_pandas())).collect()
+    first: dict[bytes, int] = {}
+    for doc_id, text in enumerate(texts):
+        for i in range(len(text) - 49):
+            first.setdefault(text[i : i + 50], doc_id)
+    assert len(found) == len(texts)
+    for row in found:
+        text, gone = texts[row["doc_id"]], set()
+        for i in range(len(text) - 49):
+            if first[text[i : i + 50]] < row["doc_id"]:
+                gone |= set(range(i, i + 50))
+        assert bytes(row["kept"]) == bytes(c for i, c in enumerate(text) if i not in gone)
+
+
 def test_run_length_index_measures_neighbours():
     draw = random.Random(5)
     parts = [bytes(draw.choices(b"\0ab", k=draw.randint(1, 80))) for _ in range(300)] + [b"ab" * 40] * 3
