@@ -177,7 +177,7 @@ class RunLengthIndex:
         return found
 
 
-def _texts(table: pa.Table) -> Iterator[tuple[int, int | None, np.ndarray]]:
+def _texts(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """(number, id, bytes) of a group's documents, always in the same order."""
     for number, (doc_id, text) in enumerate(zip(table["doc_id"], table["text"], strict=True)):
         yield number, doc_id.as_py(), np.frombuffer(text.as_buffer() or b"", np.uint8)
@@ -279,8 +279,6 @@ def _send_segments(docs: pa.Table, repeated: pa.Table, shards: int) -> pa.Table:
     latest: dict[bytes, int] = {}
     names, documents, segment, number, start = [], [], [], [], []
     for n, doc_id, text in _texts(_ordered(docs)) if len(known) + len(common) else ():
-        if doc_id is None:
-            continue
         found, starts, sizes = segments(text)
         keys = (_shard_of(found, shards).astype(np.uint64) << np.uint64(32)) + found.astype(np.uint32)
         here, single = _places_of(keys, known), _places_of(keys, common)
@@ -437,9 +435,9 @@ class _SinglePassages:
         eights, n = _eights(text), len(text) - MATCH_BYTES + 1
         return (eights[:n] * _MIX[0] ^ eights[MATCH_BYTES - 8 :][:n]) * _MIX[1] >> np.uint64(44)
 
-    def repeated(self, doc_id: int | None, text: np.ndarray) -> list[int]:
+    def repeated(self, doc_id: int, text: np.ndarray) -> list[int]:
         """Where a document has passages that an earlier one has too."""
-        if not self.first or doc_id is None or len(text) < MATCH_BYTES:
+        if not self.first or len(text) < MATCH_BYTES:
             return []
         whole = text.tobytes()
         likely = np.flatnonzero(self.known[self._hashes(text)]).tolist()
@@ -485,9 +483,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     without an id neither loses anything nor counts as earlier.
     """
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(
-        column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").cast("binary").alias("text"),
-    ).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")).groupBy("part")
+    texts = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").cast("binary").alias("text"))
+    rows = texts.where("doc_id IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")).groupBy("part")
     to_shard = "shard int, part int, names binary"
     repeated = (
         rows.applyInArrow(lambda t: _send_names(t, groups), f"{to_shard}, documents binary, segments binary")
@@ -501,9 +498,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     marks = sent.groupBy("shard").applyInArrow(
         _mark, "part int, number binary, start binary, marks binary, passages binary, earliest binary"
     )
-    return rows.cogroup(marks.groupBy("part")).applyInArrow(
-        _cut, "doc_id long, kept binary, removed array<struct<start:long,end:long>>"
-    )
+    spans = "array<struct<start:long,end:long>>"
+    cut = rows.cogroup(marks.groupBy("part")).applyInArrow(_cut, f"doc_id long, kept binary, removed {spans}")
+    # Rows without an id have nothing to be compared with, and would all be in one group.
+    return cut.union(texts.where("doc_id IS NULL").select(
+        "doc_id", F.coalesce("text", F.lit(b"")).alias("kept"), F.array().cast(spans).alias("removed")
+    ))
 
 
 def repeat_report(spark: SparkSession, sf_dir: str) -> DataFrame:

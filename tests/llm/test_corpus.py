@@ -162,6 +162,15 @@ def test_repeated_passages(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_texts_without_an_id_stay_where_they_are(spark):
+    frame = spark.range(4000, numPartitions=4).select(
+        F.when(F.col("id") < 8, F.col("id")).alias("doc_id"), F.when(F.col("id") != 9, F.repeat(F.lit("same "), 20)).alias("text")
+    )
+    found = repeats.remove_repeats(frame).withColumn("task", F.spark_partition_id()).where("doc_id IS NULL").collect()
+    assert Counter((bytes(r["kept"]), len(r["removed"])) for r in found) == {(b"same " * 20, 0): 3991, (b"", 0): 1}
+    assert max(Counter(r["task"] for r in found).values()) <= 1000
+
+
 def test_a_line_in_very_many_documents_is_dealt_over_all_shards(spark):
     draw, shards = random.Random(7), 8
     odd = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
