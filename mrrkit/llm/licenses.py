@@ -155,26 +155,36 @@ class NoticeFinder:
         return found, self._chained(runs)
 
     def _chained(self, runs: list[tuple[int, int, int]]) -> list[dict]:
-        """Chain runs, given by their last word, that keep a template's order with small gaps."""
-        chains: dict[int, list[list[int]]] = defaultdict(list)  # first and last word, last template word, words covered
+        """Chain runs, given by their last word, that keep a template's order with small gaps.
+
+        A run may stand in many places of a template.  In each it continues the chain with which it covers
+        most, and leaves that chain open for its other places and for later runs.
+        """
+        chains: dict[int, list[list[int]]] = defaultdict(list)  # first and last word, words covered
+        # By template and last template word: last word, words covered and chain.
+        reached: dict[tuple[int, int], list[tuple[int, int, list[int]]]] = defaultdict(list)
         for last, size, state in runs:
+            # Runs start one after another, so no later run goes on from before this word either.
+            since = last - size - GAP_WORDS
             for number, end in sorted(self.automaton.ends[state]):
                 if number >= len(self.templates):
                     continue
-                open_chains = [
-                    c for c in chains[number][-8:]
-                    if c[2] < end and last - size - c[1] <= GAP_WORDS and end - size - c[2] <= GAP_WORDS
-                ]
-                if open_chains:
-                    chain = max(open_chains, key=lambda c: c[3])
-                    chain[3] += min(size, end - chain[2], last - chain[1])
-                    chain[1:3] = last, end
-                else:
-                    chains[number].append([last - size + 1, last, end, size])
+                covered, chain = size, None
+                for before in range(max(0, end - size - GAP_WORDS), end):
+                    for at, had, earlier in reached.get((number, before), ()):
+                        having = had + min(size, end - before, last - at)
+                        if since <= at < last and having > covered:
+                            covered, chain = having, earlier
+                if chain is None:
+                    chain = [last - size + 1, last, size]
+                    chains[number].append(chain)
+                elif covered > chain[2]:
+                    chain[1:] = last, covered
+                reached[number, end] = [r for r in reached[number, end] if r[0] >= since] + [(last, covered, chain)]
         return [
             {"label": self.labels[number], "first_word": a, "last_word": b, "coverage": covered / len(self.templates[number])}
             for number, found in sorted(chains.items())
-            for a, b, _, covered in found
+            for a, b, covered in found
             if covered >= COVERAGE * len(self.templates[number])
         ]
 

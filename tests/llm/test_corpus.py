@@ -286,6 +286,17 @@ def test_a_notice_with_changes_is_still_found():
     assert finder.scan(words_of(b"the license of the work is in the software"))[1] == []
 
 
+def test_a_changed_notice_is_found_where_its_template_repeats_a_phrase():
+    parts = [[b"%dx%d" % (part, n) for n in range(8)] for part in range(12)]
+    template = b" ".join(b" ".join(p) + b" of this license" for p in parts)
+    finder = licenses.NoticeFinder({}, {"long": [template.decode()]})
+    words = words_of(template)
+    changed = [b"changed" if i % 11 in (0, 7) else w for i, w in enumerate(words)]
+    (notice,) = finder.scan(changed)[1]
+    assert (notice["first_word"], notice["last_word"]) == (1, len(words) - 1)
+    assert notice["coverage"] == pytest.approx(9 / 11)
+
+
 def test_languages_of_held_out_documents(spark, data_dir, none):
     report = language.language_report(spark, str(data_dir / "sf0.01"))
     truth = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "lang")
