@@ -14,19 +14,16 @@ from mrrkit.llm.texts import column
 
 SYSTEM = "system"
 UNKNOWN = "unknown"
-#: Turn numbers that one dialogue spans; longer conversations go on in further parts.
-PART_TURNS = 256
 
 
 def rotate_perspectives(
     conversations: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text",
-    part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """One row per conversation, participant and part of ``part_turns`` turn numbers.
+    """One row per conversation and participant, with the whole conversation however long it is.
 
-    Returns conv_id, participant, part (from 0), n_turns, n_own_turns, text, and ``learned``: the
+    Returns conv_id, participant, n_turns, n_own_turns, text, and ``learned``: the
     (start, end) of what the participant says, in characters of the text, its end mark included.
-    Every speaker but the system is a participant, and has a row for each part.  Exact repeats of a
+    Every speaker but the system is a participant.  Exact repeats of a
     turn count once; different texts under one number follow each other by speaker and text.  A null
     speaker is called "unknown", a null text is empty, and turns without a number come first.  Turns
     without a conversation id form one of their own.
@@ -35,7 +32,7 @@ def rotate_perspectives(
         column(conv_id).alias("conv_id"), column(turn).alias("turn"),
         F.coalesce(column(role).cast("string"), F.lit(UNKNOWN)).alias("speaker"),
         F.coalesce(column(text).cast("string"), F.lit("")).alias("said"),
-    ).distinct().withColumn("part", F.floor(F.coalesce("turn", F.lit(0)) / part_turns))
+    ).distinct()
     people = turns.where(F.col("speaker") != SYSTEM).select(
         F.col("conv_id").alias("of"), F.col("speaker").alias("participant")
     ).distinct()
@@ -44,10 +41,10 @@ def rotate_perspectives(
         F.concat(F.lit("user name="), F.col("speaker"))
     )
     head, body = F.concat(F.lit("<|"), name, F.lit("|>\n")), F.concat("said", F.lit("<|end|>\n"))
-    dialogue = Window.partitionBy("conv_id", "participant", "part").orderBy("turn", "speaker", "said")
+    dialogue = Window.partitionBy("conv_id", "participant").orderBy("turn", "speaker", "said")
     rendered = (
         turns.join(people, F.col("conv_id").eqNullSafe(F.col("of")))
-        .select("conv_id", "participant", "part", "turn", "speaker", "said", own.alias("own"),
+        .select("conv_id", "participant", "turn", "speaker", "said", own.alias("own"),
                 F.length(head).alias("skip"), F.concat(head, body).alias("shown"))
         .withColumn("end", F.sum(F.length("shown")).over(dialogue))
     )
@@ -55,7 +52,7 @@ def rotate_perspectives(
     pieces = F.array_sort(F.collect_list(F.struct("end", "shown")))
     # The line break after an end mark is not learned.
     learned = F.array_sort(F.collect_list(F.when(F.col("own"), F.struct(start.alias("start"), (F.col("end") - 1).alias("end")))))
-    return rendered.groupBy("conv_id", "participant", "part").agg(
+    return rendered.groupBy("conv_id", "participant").agg(
         F.count(F.lit(1)).alias("n_turns"),
         F.count_if("own").alias("n_own_turns"),
         F.array_join(F.transform(pieces, lambda p: p.shown), "").alias("text"),

@@ -332,22 +332,34 @@ def test_toxicity_without_both_classes(docs, none, toxic):
 
 
 def test_perspectives(spark):
+    # Turns made up for the test.
     turns = [
         (1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "Hello"), (1, 3, "ann", None), (1, 300, None, "late"),
         (1, 1, "ann", "Hi"), (2, None, "bob", "alone"), (None, 1, "bob", "lost"), (3, 0, "system", "nobody"),
     ]
     frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
-    rows = {(r["conv_id"], r["participant"], r["part"]): r for r in perspectives.rotate_perspectives(frame).collect()}
-    assert set(rows) == {*((1, p, part) for p in ("ann", "bob", "unknown") for part in (0, 1)), (2, "bob", 0), (None, "bob", 0)}
-    ann = rows[1, "ann", 0]
+    rows = {(r["conv_id"], r["participant"]): r for r in perspectives.rotate_perspectives(frame).collect()}
+    assert set(rows) == {(1, "ann"), (1, "bob"), (1, "unknown"), (2, "bob"), (None, "bob")}
+    ann = rows[1, "ann"]
     assert ann["text"] == (
         "<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi<|end|>\n<|user name=bob|>\nHello<|end|>\n<|assistant|>\n<|end|>\n"
+        "<|user name=unknown|>\nlate<|end|>\n"
     )
     assert [ann["text"][a:b] for a, b in ann["learned"]] == ["Hi<|end|>", "<|end|>"]
-    assert (rows[1, "bob", 0]["n_turns"], rows[1, "bob", 0]["n_own_turns"]) == (4, 1)
+    assert (rows[1, "bob"]["n_turns"], rows[1, "bob"]["n_own_turns"]) == (5, 1)
     assert perspectives.rotate_perspectives(frame.limit(0)).count() == 0
 
 
+def test_a_long_conversation_with_sparse_turn_numbers_stays_whole(spark):
+    # Turns made up for the test.
+    turns = [(1, 0, "system", "Be kind.")] + [(1, 1000 * i, ("ann", "bob")[i % 2], f"turn {i}") for i in range(1, 601)]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    rows = perspectives.rotate_perspectives(frame).collect()
+    assert sorted((r["participant"], r["n_turns"], r["n_own_turns"]) for r in rows) == [("ann", 601, 300), ("bob", 601, 300)]
+    for row in rows:
+        assert re.findall(r"\n(.*)<\|end\|>", row["text"]) == [t[3] for t in turns]
+
+
 def test_pipeline_steps_keep_columns_and_take_odd_rows(spark, docs, none, data_dir):
     folder = str(data_dir / "sf0.01")
     for name, step in corpus_pipeline.STAGES:
