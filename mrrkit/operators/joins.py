@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+#: Parts into which the rows of one key are dealt to be numbered.
+PARTS = 32
 
 
 def left_match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -20,3 +25,25 @@ def left_match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     matched = left.join(right, keys, "inner")
     unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
     return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def numbered(df: DataFrame, keys: list[str], unique: str) -> DataFrame:
+    """Number the rows of each key from 1, as ``number``.
+
+    A window over a key would sort all its rows in one task.  Here they are dealt into
+    PARTS by their ``unique`` column, numbered within their part, and moved up by the sizes of the parts
+    before it.  Keys may be NULL.
+    """
+    part = F.pmod(F.xxhash64(unique), F.lit(PARTS)).alias("part")
+    dealt = df.select("*", part)
+    sizes = dealt.groupBy(*keys, "part").count()
+    earlier = Window.partitionBy(*keys).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    moved = sizes.select(
+        *[F.col(k).alias(f"of_{k}") for k in keys], F.col("part").alias("of_part"),
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("moved"))
+    same = F.col("part") == F.col("of_part")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"of_{key}"))
+    within = F.row_number().over(Window.partitionBy(*keys, "part").orderBy(unique))
+    return dealt.withColumn("within", within).join(moved, same).select(
+        *df.columns, (F.col("within") + F.col("moved")).alias("number"))

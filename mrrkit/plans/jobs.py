@@ -21,6 +21,7 @@ from mrrkit.operators import (
     billing,
     chains,
     discount_cost,
+    identities,
     ledgers,
     loads,
     movements,
@@ -28,6 +29,7 @@ from mrrkit.operators import (
     receivables,
     reports,
     restatements,
+    seats,
     staging,
 )
 from mrrkit.sources.schemas import FRESHNESS_TABLES
@@ -503,6 +505,16 @@ def subscription_chain_summary(spark: SparkSession, location: str) -> DataFrame:
     return chains.chain_summary(chains.subscription_chains(enriched), enriched)
 
 
+def seat_succession_pairs(spark: SparkSession, location: str) -> DataFrame:
+    """Each subscription that starts on a day of change, with the one it replaces."""
+    return seats.seat_succession_pairs(_ws(spark, location).enriched())
+
+
+def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
+    """Customer ids grouped by the person or company behind them."""
+    return identities.customer_identity_groups(_ws(spark, location).staged("customers"))
+
+
 # ---------------------------------------------------------------------------
 # Forecast and churn propensity
 
