@@ -21,6 +21,8 @@ from mrrkit.operators import (
     billing,
     chains,
     discount_cost,
+    discovery,
+    drivers,
     identities,
     ledgers,
     loads,
@@ -515,6 +517,19 @@ def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     return identities.customer_identity_groups(_ws(spark, location).staged("customers"))
 
 
+def discover_keys_and_references(
+    spark: SparkSession, location: str, key_limit: float = discovery.KEY_LIMIT,
+    reference_limit: float = discovery.REFERENCE_LIMIT,
+) -> DataFrame:
+    """Keys and references that the raw tables' values suggest, as a basis for declaring data checks."""
+    return discovery.discover_keys_and_references(_ws(spark, location).all_raw(), key_limit, reference_limit)
+
+
+def mrr_change_drivers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each month's change in net MRR by volume, mix of plans and price."""
+    return drivers.mrr_change_drivers(_ws(spark, location, as_of).billed_months())
+
+
 # ---------------------------------------------------------------------------
 # Forecast and churn propensity
 
