@@ -9,6 +9,7 @@ window partition.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,18 @@ WARN_AFTER_SECONDS = ONE_DAY_SECONDS
 ERROR_AFTER_SECONDS = 7 * ONE_DAY_SECONDS
 
 
+@dataclass(frozen=True)
+class LoadLimits:
+    """How long a source may go without a load before it warns, and before it is an error."""
+
+    warn_seconds: int = WARN_AFTER_SECONDS
+    error_seconds: int = ERROR_AFTER_SECONDS
+
+
+# Catalogs are loaded by hand and carry no load times.
+EXEMPT: dict[str, LoadLimits | None] = {"products": None, "plans": None, "discounts": None}
+
+
 def latest_rows(raw: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The row with the greatest ``loaded_at`` per ``key`` (ties are identical rows)."""
     latest = F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("loaded_at"))
@@ -202,28 +215,44 @@ def unmatched_subscriptions(subscriptions: DataFrame, plans: DataFrame) -> DataF
 
 
 def source_freshness(
-    loads: dict[str, DataFrame], now: dt.datetime = DEFAULT_NOW
+    loads: dict[str, DataFrame],
+    now: dt.datetime = DEFAULT_NOW,
+    limits: LoadLimits = LoadLimits(),
+    overrides: dict[str, LoadLimits | None] = EXEMPT,
 ) -> DataFrame:
     """Age of the latest load per raw table, graded pass / warn / error.
 
     ``loads`` maps table names to DataFrames with a ``loaded_at`` column.
     Only that column is read, and each table reduces to one row before the
-    union.  An empty table grades as error.
+    union.  An empty table grades as error.  ``limits`` hold for every table;
+    ``overrides`` gives a table its own, or None to leave it out.
     """
     parts = [
         df.agg(F.max("loaded_at").alias("max_loaded_at")).select(
             F.lit(name).alias("table_name"), "max_loaded_at"
         )
-        for name, df in loads.items()
+        for name, df in loads.items() if overrides.get(name, limits) is not None
     ]
     latest = parts[0]
     for p in parts[1:]:
         latest = latest.unionByName(p)
-    return grade_freshness(latest, now)
+    return grade_freshness(latest, now, limits, overrides)
 
 
-def grade_freshness(latest: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
-    """Add age_seconds and status to (table_name, max_loaded_at) rows."""
+def grade_freshness(
+    latest: DataFrame,
+    now: dt.datetime = DEFAULT_NOW,
+    limits: LoadLimits = LoadLimits(),
+    overrides: dict[str, LoadLimits | None] = EXEMPT,
+) -> DataFrame:
+    """Add age_seconds, rounded down, and status, by the exact age, to (table_name, max_loaded_at) rows."""
+    warn, error = F.lit(limits.warn_seconds), F.lit(limits.error_seconds)
+    for name, own in overrides.items():
+        if own is not None:
+            warn = F.when(F.col("table_name") == name, own.warn_seconds).otherwise(warn)
+            error = F.when(F.col("table_name") == name, own.error_seconds).otherwise(error)
+    exempt = [name for name, own in overrides.items() if own is None]
+    latest = latest.where(~F.col("table_name").isin(exempt))
     micros = F.unix_micros(utc_timestamp(now)) - F.unix_micros(F.col("max_loaded_at"))
     age = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     return latest.select(
@@ -231,8 +260,8 @@ def grade_freshness(latest: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFr
         "max_loaded_at",
         age.alias("age_seconds"),
         F.when(F.col("max_loaded_at").isNull(), "error")
-        .when(age <= WARN_AFTER_SECONDS, "pass")
-        .when(age <= ERROR_AFTER_SECONDS, "warn")
+        .when(micros <= warn.cast("bigint") * 1_000_000, "pass")
+        .when(micros <= error.cast("bigint") * 1_000_000, "warn")
         .otherwise("error")
         .alias("status"),
     )
@@ -395,14 +424,13 @@ def _freshness_sql() -> str:
     now = f"TIMESTAMPTZ '{DEFAULT_NOW.isoformat(sep=' ')}+00'"
     return f"""WITH latest AS ({latest}),
 aged AS (SELECT table_name, max_loaded_at,
-                CAST(floor((epoch_us({now}) - epoch_us(max_loaded_at)) / 1000000) AS BIGINT)
-                    AS age_seconds
+                epoch_us({now}) - epoch_us(max_loaded_at) AS micros
          FROM latest)
 SELECT table_name, CAST(max_loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS max_loaded_at,
-       age_seconds,
+       CAST(floor(micros / 1000000) AS BIGINT) AS age_seconds,
        CASE WHEN max_loaded_at IS NULL THEN 'error'
-            WHEN age_seconds <= {WARN_AFTER_SECONDS} THEN 'pass'
-            WHEN age_seconds <= {ERROR_AFTER_SECONDS} THEN 'warn'
+            WHEN micros <= {WARN_AFTER_SECONDS} * 1000000 THEN 'pass'
+            WHEN micros <= {ERROR_AFTER_SECONDS} * 1000000 THEN 'warn'
             ELSE 'error' END AS status
 FROM aged"""
 

@@ -3,29 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from mrrkit.operators.billing import DEFAULT_NOW, ERROR_AFTER_SECONDS, WARN_AFTER_SECONDS
+from mrrkit.operators.billing import DEFAULT_NOW, EXEMPT, LoadLimits
 from mrrkit.operators.restatements import utc_timestamp
 
 
-@dataclass(frozen=True)
-class LoadLimits:
-    """How long a source may go without a load before it warns, and before it is an error."""
-
-    warn_seconds: int = WARN_AFTER_SECONDS
-    error_seconds: int = ERROR_AFTER_SECONDS
-
-
-# Catalogs are loaded by hand and carry no load times.
-EXEMPT: dict[str, LoadLimits | None] = {"products": None, "plans": None, "discounts": None}
-
-
 def source_load_gaps(
     loads: dict[str, DataFrame],
     now: dt.datetime = DEFAULT_NOW,

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.functions.periods import DEFAULT_AS_OF
-from mrrkit.operators.billing import DEFAULT_NOW
+from mrrkit.operators.billing import DEFAULT_NOW, EXEMPT, LoadLimits
 from mrrkit.operators.staging import stage
 from mrrkit.plans.workspace import Workspace
 from mrrkit.sources.raw import read_source, source_path
@@ -73,13 +73,14 @@ def streaming_net_mrr(
 
 
 def streaming_source_freshness(
-    spark: SparkSession, location: str, now: dt.datetime = DEFAULT_NOW
+    spark: SparkSession, location: str, now: dt.datetime = DEFAULT_NOW,
+    limits: LoadLimits = LoadLimits(), overrides: dict[str, LoadLimits | None] = EXEMPT,
 ) -> DataFrame:
     """Latest load time per raw table tracked from streams, graded at ``now``."""
     state = state_folder(spark, "streaming_source_freshness", location)
     query = start_freshness_stream(load_time_streams(spark, location), state)
     query.awaitTermination()
-    return read_freshness(spark, state, now)
+    return read_freshness(spark, state, now, limits, overrides)
 
 
 def merge_late_payments(spark: SparkSession, location: str) -> DataFrame:

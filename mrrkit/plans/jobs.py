@@ -439,10 +439,14 @@ def repeated_raw_rows(spark: SparkSession, location: str) -> DataFrame:
     return billing.repeated_raw_rows(_ws(spark, location).all_raw())
 
 
-def source_freshness(spark: SparkSession, location: str, now=billing.DEFAULT_NOW) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, location: str, now=billing.DEFAULT_NOW,
+    limits: billing.LoadLimits = billing.LoadLimits(), overrides=billing.EXEMPT,
+) -> DataFrame:
+    """Age of each raw table's latest load, graded by limits that a table can override."""
     ws = _ws(spark, location)
     return billing.source_freshness(
-        {t: ws.raw(t).select("loaded_at") for t in FRESHNESS_TABLES}, now
+        {t: ws.raw(t).select("loaded_at") for t in FRESHNESS_TABLES}, now, limits, overrides
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mrrkit.operators.billing import DEFAULT_NOW, grade_freshness
+from mrrkit.operators.billing import DEFAULT_NOW, EXEMPT, LoadLimits, grade_freshness
 from mrrkit.sources.schemas import FRESHNESS_TABLES
 from mrrkit.sources.sinks import path_exists
 
@@ -59,7 +59,11 @@ def start_freshness_stream(
 
 
 def read_freshness(
-    spark: SparkSession, state_path: str, now: dt.datetime = DEFAULT_NOW
+    spark: SparkSession,
+    state_path: str,
+    now: dt.datetime = DEFAULT_NOW,
+    limits: LoadLimits = LoadLimits(),
+    overrides: dict[str, LoadLimits | None] = EXEMPT,
 ) -> DataFrame:
     """Graded freshness of all six tables; tables with no rows yet grade as error."""
     names = spark.createDataFrame([(t,) for t in FRESHNESS_TABLES], "table_name string")
@@ -69,4 +73,4 @@ def read_freshness(
         latest = names.join(latest, "table_name", "left")
     else:
         latest = names.withColumn("max_loaded_at", F.lit(None).cast("timestamp"))
-    return grade_freshness(latest, now)
+    return grade_freshness(latest, now, limits, overrides)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import INVOICE_MONTH
 from mrrkit.operators import cleaning, ledgers, movements, quality, reports
-from mrrkit.operators.billing import grade_freshness
+from mrrkit.operators.billing import LoadLimits, grade_freshness
 
 from conftest import FREE, M30, M60, OTHER18, WEEKLY7, Y300, Y600, Case, d, inv, pay, raw_frame, sub
 
@@ -243,6 +243,15 @@ def test_freshness_boundaries(spark):
     }
 
 
+def test_freshness_by_the_exact_age_and_a_tables_own_limits(spark):
+    now = dt.datetime(2024, 6, 10, tzinfo=dt.timezone.utc)
+    rows = [("a", now - dt.timedelta(days=1, microseconds=1)), ("b", now - dt.timedelta(hours=3)), ("c", now)]
+    latest = spark.createDataFrame(rows, "table_name string, max_loaded_at timestamp")
+    own = {"b": LoadLimits(3600, 7200), "c": None}
+    graded = {r.table_name: (r.age_seconds, r.status) for r in grade_freshness(latest, now, overrides=own).collect()}
+    assert graded == {"a": (86400, "warn"), "b": (10800, "error")}
+
+
 def test_movement_net_is_new_plus_expansion_minus_churn_and_contraction(spark):
     case = Case(spark, [
         sub(1, M30, "2024-01-01", "2024-03-01", "upgraded"),
