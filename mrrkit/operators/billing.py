@@ -429,8 +429,8 @@ aged AS (SELECT table_name, max_loaded_at,
 SELECT table_name, CAST(max_loaded_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS max_loaded_at,
        CAST(floor(micros / 1000000) AS BIGINT) AS age_seconds,
        CASE WHEN max_loaded_at IS NULL THEN 'error'
-            WHEN micros <= {WARN_AFTER_SECONDS} * 1000000 THEN 'pass'
-            WHEN micros <= {ERROR_AFTER_SECONDS} * 1000000 THEN 'warn'
+            WHEN micros <= {WARN_AFTER_SECONDS * 1_000_000} THEN 'pass'
+            WHEN micros <= {ERROR_AFTER_SECONDS * 1_000_000} THEN 'warn'
             ELSE 'error' END AS status
 FROM aged"""
 

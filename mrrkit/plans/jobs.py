@@ -21,6 +21,7 @@ from mrrkit.operators import (
     billing,
     chains,
     discount_cost,
+    discount_effect,
     discovery,
     drivers,
     identities,
@@ -32,6 +33,7 @@ from mrrkit.operators import (
     reports,
     restatements,
     seats,
+    settlements,
     staging,
 )
 from mrrkit.sources.schemas import FRESHNESS_TABLES
@@ -529,6 +531,18 @@ def discover_keys_and_references(
     return discovery.discover_keys_and_references(_ws(spark, location).all_raw(), key_limit, reference_limit)
 
 
+def discount_effect_on_retention(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Twelve-month retention of discounted subscriptions against their peers, per discount."""
+    ws = _ws(spark, location)
+    return discount_effect.discount_effect_on_retention(ws.enriched(), ws.staged("subscription_discounts"), as_of)
+
+
+def overpayment_settlements(spark: SparkSession, location: str) -> DataFrame:
+    """What moves from overpaid to open invoices of the same customer."""
+    ws = _ws(spark, location)
+    return settlements.overpayment_settlements(ws.raw("invoices"), ws.staged("payments"), ws.staged("subscriptions"))
+
+
 def mrr_change_drivers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each month's change in net MRR by volume, mix of plans and price."""
     return drivers.mrr_change_drivers(_ws(spark, location, as_of).billed_months())
