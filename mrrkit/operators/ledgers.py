@@ -172,6 +172,7 @@ def billed_months(
     subscription and month before the join.  The list price counts once per
     matching invoice, as in the ledger.  The spine is built and shuffled once,
     and a key has one row on the invoice side, however often it was invoiced.
+    ``ledger_rows`` is the number of ledger rows that a row stands for.
     """
     totals = invoices.groupBy(
         "subscription_id", month_start("invoice_date").alias("lookup_month")
@@ -181,6 +182,7 @@ def billed_months(
         *MONTH_COLUMNS,
         (strict_monthly("plan_price") * F.coalesce("matches", F.lit(1))).alias("gross_monthly_amount"),
         strict_monthly("amount_due").alias("net_monthly_amount"),
+        F.coalesce("matches", F.lit(1)).alias("ledger_rows"),
     )
 
 
@@ -191,11 +193,12 @@ def collected_months(
     totals = (
         paid_invoices(collected_per_invoice(payments), invoices)
         .groupBy("subscription_id", F.col("invoice_month").alias("lookup_month"))
-        .agg(F.sum("collected_amount").alias("collected_amount"))
+        .agg(F.count(F.lit(1)).alias("matches"), F.sum("collected_amount").alias("collected_amount"))
     )
     months = keyed_spine(spine, yearly_match).join(totals, ["subscription_id", "lookup_month"], "left")
     return months.select(
-        *MONTH_COLUMNS, strict_monthly("collected_amount").alias("collected_monthly_amount"))
+        *MONTH_COLUMNS, strict_monthly("collected_amount").alias("collected_monthly_amount"),
+        F.coalesce("matches", F.lit(1)).alias("ledger_rows"))
 
 
 def collected_per_invoice(payments: DataFrame) -> DataFrame:

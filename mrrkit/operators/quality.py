@@ -306,7 +306,9 @@ def quality_report(
     """One row per declared check with its failure count and pass/fail status.
 
     ``accepted`` maps (relation, column) to its domain; pass another mapping
-    to check other catalogs (other product names, say).
+    to check other catalogs (other product names, say).  A row of a relation with
+    a column ``ledger_rows`` stands for that many equal keys, so the ledgers
+    need not be built row by row.
 
     Only counts are needed here, so whole families of checks share one
     shuffle instead of one per check:
@@ -336,9 +338,10 @@ def quality_report(
         relations[t].select(
             F.lit(t).alias("table_name"), F.col(a).cast("bigint").alias("k1"),
             _as_text(relations[t], b).alias("k2"),
+            (F.col("ledger_rows") if "ledger_rows" in relations[t].columns else F.lit(1)).cast("bigint").alias("n"),
         )
         for t, (a, b) in UNIQUE_COMBINATIONS
-    ]).groupBy("table_name", "k1", "k2").agg(F.count(F.lit(1)).alias("n"))
+    ]).groupBy("table_name", "k1", "k2").agg(F.sum("n").alias("n"))
     names = {t: ",".join(cols) for t, cols in UNIQUE_COMBINATIONS}
     grain_failures = tuples.groupBy("table_name").agg(
         F.count_if(F.col("n") > 1).alias("failures")

@@ -61,18 +61,18 @@ def refresh_revenue_marts(
     publish_view(ws.billed(), "billed_ledger")
     publish_view(ws.collected(), "collected_ledger")
 
-    # One aggregation per ledger feeds both its reports and its row count.
+    # One aggregation per ledger, over its months, feeds both its reports and its row count.
     # The independent writes are submitted together from driver threads, so
     # their small jobs share the cluster instead of running one by one; only
     # the movements report waits for the events table it reads.
-    billed_agg = spark.table("billed_ledger").groupBy(*DIMS).agg(
+    billed_agg = ws.billed_months().groupBy(*DIMS).agg(
         F.sum("gross_monthly_amount").alias("gross_mrr"),
         F.sum("net_monthly_amount").alias("net_mrr"),
-        F.count(F.lit(1)).alias("ledger_rows"),
+        F.sum("ledger_rows").alias("ledger_rows"),
     )
-    collected_agg = spark.table("collected_ledger").groupBy(*DIMS).agg(
+    collected_agg = ws.collected_months().groupBy(*DIMS).agg(
         F.sum("collected_monthly_amount").alias("collected_mrr"),
-        F.count(F.lit(1)).alias("ledger_rows"),
+        F.sum("ledger_rows").alias("ledger_rows"),
     )
 
     cuts = f"{shared_folder(spark)}/mrrkit_cuts/refresh-{uuid.uuid4().hex}"

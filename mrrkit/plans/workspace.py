@@ -117,3 +117,10 @@ class Workspace:
         rel["billed_ledger"] = self.billed()
         rel["collected_ledger"] = self.collected()
         return rel
+
+    def counted_relations(self) -> dict[str, DataFrame]:
+        """The relations with each ledger as one row per subscription and month and its number of ledger rows."""
+        rel = self.relations()
+        rel["billed_ledger"] = self.billed_months()
+        rel["collected_ledger"] = self.collected_months()
+        return rel
