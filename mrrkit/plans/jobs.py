@@ -24,6 +24,7 @@ from mrrkit.operators import (
     discount_effect,
     discovery,
     drivers,
+    history,
     identities,
     ledgers,
     loads,
@@ -501,6 +502,18 @@ def collected_mrr_restatements(
     return restatements.restatements(before, after, "collected_mrr")
 
 
+def reported_mrr_history(
+    spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, output_root: str | None = None
+) -> DataFrame:
+    """Write and return every value that the net and collected reports showed, with the days it stood.
+
+    ``history.known_on`` reads both reports from it as they were known on a given day.
+    """
+    ws = _ws(spark, location, as_of, output_root=output_root, job="reported_mrr_history")
+    found = history.reported_mrr_history(ws.spine(), ws.raw("invoices"), ws.raw("payments"))
+    return publish_table(found, ws.output_path("reported_mrr_history"))
+
+
 def subscription_chains(spark: SparkSession, location: str) -> DataFrame:
     """Each subscription's succession chain and the chain's size."""
     return chains.subscription_chains(_ws(spark, location).enriched())
