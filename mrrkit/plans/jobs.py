@@ -576,6 +576,14 @@ def mrr_forecast(
     return forecast.mrr_forecast(history, as_of, window, horizon)
 
 
+def mrr_anomalies(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Months in which a product's gross, net or collected MRR departs from its trend and season."""
+    from mrrkit.operators import anomalies, forecast
+
+    ws = _ws(spark, location, as_of)
+    return anomalies.mrr_anomalies(forecast.product_history(ws.billed_months(), ws.collected_months()), as_of)
+
+
 def saas_quick_ratio(spark: SparkSession, location: str) -> DataFrame:
     """Recurring revenue gained per unit lost, per month."""
     from mrrkit.operators import saas_metrics
