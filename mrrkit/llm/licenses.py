@@ -4,13 +4,14 @@ All licence templates go into one generalised suffix automaton over words.  A
 document's words are streamed through it, which gives at each word the longest
 run of words ending there that is in some template (matching statistics).  Long
 runs that follow one another in both the document and a template are chained
-into spans; a template is found where its spans cover enough of it.  Phrases that
-name a licence by themselves are read off the same automaton, wherever they stand.
+into spans; a template is found where its spans cover enough of it and hold the words
+that decide, such as the version.  Phrases that name a licence by themselves are read off the same automaton, wherever they stand.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,33 +26,66 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+
+class Notice(NamedTuple):
+    """A template, and what tells its licence from others that use nearly the same words."""
+
+    text: str
+    #: Phrases that must stand in the found span, such as the version.
+    needs: tuple[str, ...] = ()
+    #: Words that make it another licence.
+    never: tuple[str, ...] = ()
+
+
+def _gnu(name: str, version: str, never: tuple[str, ...] = ()) -> list[Notice]:
+    """The short and the long notice of a GNU licence."""
+    return [
+        Notice(f"licensed under the GNU {name}, version {version}", (f"version {version}",), never),
+        Notice("This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+               f"{name} as published by the Free Software Foundation, either version {version} of the License, "
+               "or (at your option) any later version", (f"version {version}",), never),
+    ]
+
+
+def _creative_commons(terms: str, never: tuple[str, ...]) -> list[Notice]:
+    return [Notice(f"This work is licensed under a Creative Commons {terms} 4.0 International License", (terms, "4.0"), never)]
+
+
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met")
+
 #: Customary notices of common licences, by label.
 TEMPLATES = {
+    "agpl-3.0": _gnu("Affero General Public License", "3"),
     "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met",
+        Notice("Licensed under the Apache License, Version 2.0", ("version 2.0",)),
+        Notice("you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
     ],
+    "bsd": [Notice(_BSD)],
     "cc": [
-        "Licensed under CC BY 4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        Notice("Licensed under CC BY 4.0"),
+        *_creative_commons("Attribution", ("noncommercial", "sharealike", "noderivatives", "noderivs")),
     ],
-    "gpl-3.0": [
-        "licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-        "or (at your option) any later version",
+    "cc-by-nc-4.0": _creative_commons("Attribution-NonCommercial", ("sharealike", "noderivatives", "noderivs")),
+    "cc-by-nc-nd-4.0": _creative_commons("Attribution-NonCommercial-NoDerivatives", ()),
+    "cc-by-nc-sa-4.0": _creative_commons("Attribution-NonCommercial-ShareAlike", ()),
+    "cc-by-nd-4.0": _creative_commons("Attribution-NoDerivatives", ()),
+    "cc-by-sa-4.0": _creative_commons("Attribution-ShareAlike", ()),
+    "gpl-2.0": _gnu("General Public License", "2", ("lesser", "library", "affero")),
+    "gpl-3.0": _gnu("General Public License", "3", ("lesser", "library", "affero")),
+    "isc": [
+        Notice("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+               "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ],
+    "lgpl-2.1": _gnu("Lesser General Public License", "2.1"),
+    "lgpl-3.0": _gnu("Lesser General Public License", "3"),
     "mit": [
-        "Licensed under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+        Notice("Licensed under the MIT License", ("mit",)),
+        Notice("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+               "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ],
     "mpl-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        Notice("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ("v. 2.0",)),
     ],
 }
 
@@ -111,9 +145,12 @@ class SuffixAutomaton:
 
 
 class NoticeFinder:
-    def __init__(self, phrases: dict[str, str], templates: dict[str, list[str]]):
-        named = [(label, words_of(text.encode())) for label, texts in templates.items() for text in texts]
-        self.labels, self.templates = [n[0] for n in named], [n[1] for n in named]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, list[Notice]]):
+        named = [(label, notice) for label, notices in templates.items() for notice in notices]
+        self.labels = [label for label, _ in named]
+        self.templates = [words_of(notice.text.encode()) for _, notice in named]
+        self.needs = [[words_of(p.encode()) for p in notice.needs] for _, notice in named]
+        self.never = [{w.encode() for w in notice.never} for _, notice in named]
         keys = [(words_of(p.encode()), label) for p, label in phrases.items()]
         self.automaton = a = SuffixAutomaton([*self.templates, *(words for words, _ in keys)])
         self.vocabulary = set(a.step[0])
@@ -152,11 +189,23 @@ class NoticeFinder:
                     found.append((label, at - n + 1))
         if size >= RUN_WORDS:
             runs.append((before, size, state))
-        return found, self._chained(runs)
+        return found, [
+            {"label": self.labels[number], "first_word": a, "last_word": b, "coverage": coverage}
+            for number, a, b, coverage in self._chained(runs) if self._decided(number, words, a, b)
+        ]
+
+    def _decided(self, number: int, words: list[bytes], first: int, last: int) -> bool:
+        """Whether a span, with the few words after it, names this template's licence and no other."""
+        span = words[first : last + 1 + GAP_WORDS]
+        return self.never[number].isdisjoint(words[first : last + 1]) and all(
+            any(span[i : i + len(phrase)] == phrase for i in range(len(span))) for phrase in self.needs[number]
+        )
 
-    def _chained(self, runs: list[tuple[int, int, int]]) -> list[dict]:
+    def _chained(self, runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, float]]:
         """Chain runs, given by their last word, that keep a template's order with small gaps.
 
+        Returns template, first and last word, and the share of the template that is covered.
+
         A run may stand in many places of a template.  In each it continues the chain with which it covers
         most, and leaves that chain open for its other places and for later runs.
         """
@@ -182,7 +231,7 @@ class NoticeFinder:
                     chain[1:] = last, covered
                 reached[number, end] = [r for r in reached[number, end] if r[0] >= since] + [(last, covered, chain)]
         return [
-            {"label": self.labels[number], "first_word": a, "last_word": b, "coverage": covered / len(self.templates[number])}
+            (number, a, b, covered / len(self.templates[number]))
             for number, found in sorted(chains.items())
             for a, b, covered in found
             if covered >= COVERAGE * len(self.templates[number])
@@ -191,7 +240,7 @@ class NoticeFinder:
 
 def find_notices(
     docs: DataFrame, text: str = "text",
-    phrases: dict[str, str] = PHRASES, templates: dict[str, list[str]] = TEMPLATES,
+    phrases: dict[str, str] = PHRASES, templates: dict[str, list[Notice]] = TEMPLATES,
 ) -> DataFrame:
     """Replace each text by ``n_words``, ``phrases`` (label, first_word) and ``notices`` (covered template spans).
 

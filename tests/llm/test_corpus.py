@@ -276,8 +276,8 @@ def test_licence_notices(docs, none):
 
 def test_a_notice_with_changes_is_still_found():
     finder = licenses.NoticeFinder(licenses.PHRASES, licenses.TEMPLATES)
-    for label, texts in licenses.TEMPLATES.items():
-        for text in texts:
+    for label, notices in licenses.TEMPLATES.items():
+        for text, *_ in notices:
             words = words_of(text.encode())
             change = [b"changed"] if len(words) > 8 else []
             changed = [*words[: len(words) // 2], *change, *words[len(words) // 2 :]]
@@ -286,10 +286,33 @@ def test_a_notice_with_changes_is_still_found():
     assert finder.scan(words_of(b"the license of the work is in the software"))[1] == []
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under the Apache License, Version 1.1", set()),
+    ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+    ("licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+    ("licensed under the GNU General Public License (GPL), version 3", {"gpl-3.0"}),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+     "the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version", {"lgpl-2.1"}),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+     "any later version", {"agpl-3.0"}),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 1.1", set()),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", {"cc-by-sa-4.0"}),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+     {"cc-by-nc-sa-4.0"}),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", {"cc"}),
+    ("Licensed under the BSD License", set()),
+])
+def test_the_version_and_name_decide_the_licence(text, expected):
+    finder = licenses.NoticeFinder(licenses.PHRASES, licenses.TEMPLATES)
+    found = finder.scan(words_of(f"Some code. {text}. More of it.".encode()))[1]
+    assert {n["label"] for n in found} == expected
+
+
 def test_a_changed_notice_is_found_where_its_template_repeats_a_phrase():
     parts = [[b"%dx%d" % (part, n) for n in range(8)] for part in range(12)]
     template = b" ".join(b" ".join(p) + b" of this license" for p in parts)
-    finder = licenses.NoticeFinder({}, {"long": [template.decode()]})
+    finder = licenses.NoticeFinder({}, {"long": [licenses.Notice(template.decode())]})
     words = words_of(template)
     changed = [b"changed" if i % 11 in (0, 7) else w for i, w in enumerate(words)]
     (notice,) = finder.scan(changed)[1]
