@@ -16,11 +16,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from mrrkit.plans import continuous, jobs, marts
+from mrrkit.plans import continuous, jobs, marts, warehouse
 
 
 def _job(name: str):
-    for module in (jobs, marts, continuous):
+    for module in (jobs, marts, continuous, warehouse):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             params = list(inspect.signature(fn).parameters)
