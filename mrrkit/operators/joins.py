@@ -19,12 +19,21 @@ def left_match(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     an inner join, but on a left outer join only the left side.  A hot key on
     the right (many copies of one invoice, say) would otherwise land in a
     single task.  The anti join only needs the distinct right keys, which a
-    partial aggregate shrinks before the shuffle, and the left side's
-    shuffle is reused by both branches.
+    partial aggregate shrinks before the shuffle.
+
+    Both joins read one shuffle of the left side, so it is computed once.  For
+    that the keys travel as one struct, which is never NULL itself: Spark would
+    filter NULL keys out for the inner join alone, and two shuffles that differ
+    in a filter cannot be shared.  The matched rows get new columns for the same
+    reason: a union keeps the columns of its first branch as they were made.
     """
-    matched = left.join(right, keys, "inner")
-    unmatched = left.join(right.select(*keys).distinct(), keys, "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    rest = [c for c in right.columns if c not in keys]
+    dealt = left.withColumn("match_key", F.struct(*keys))
+    filled = right.dropna(subset=keys).select(F.struct(*keys).alias("match_key"), *rest)
+    matched = dealt.join(filled.hint("merge"), "match_key", "inner")
+    unmatched = dealt.join(filled.select("match_key").distinct().hint("merge"), "match_key", "left_anti")
+    columns = [F.col(c).alias(c) for c in left.columns + rest]
+    return matched.select(*columns).unionByName(unmatched.drop("match_key"), allowMissingColumns=True)
 
 
 def numbered(df: DataFrame, keys: list[str], unique: str) -> DataFrame:

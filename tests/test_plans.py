@@ -70,3 +70,12 @@ def test_succession_join_is_an_equi_join(ws):
     assert "customer_id" in plan and ("SortMergeJoin" in plan or "BroadcastHashJoin" in plan)
     for op in FORBIDDEN:
         assert op not in plan
+
+
+@pytest.mark.parametrize("name", ["billed_ledger", "collected_ledger"])
+def test_row_level_ledgers_build_the_spine_once(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("Generate explode") == 1
+    assert "ReusedExchange" in final
