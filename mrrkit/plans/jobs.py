@@ -29,6 +29,7 @@ from mrrkit.operators import (
     ledgers,
     loads,
     movements,
+    paths,
     quality,
     receivables,
     reports,
@@ -531,6 +532,11 @@ def seat_succession_pairs(spark: SparkSession, location: str) -> DataFrame:
     return seats.seat_succession_pairs(_ws(spark, location).enriched())
 
 
+def plan_path_patterns(spark: SparkSession, location: str, min_share: float = paths.MIN_SHARE) -> DataFrame:
+    """The plans that many customers moved through one after the other, with how often and how fast."""
+    return paths.plan_path_patterns(_ws(spark, location).enriched(), min_share)
+
+
 def customer_identity_groups(spark: SparkSession, location: str) -> DataFrame:
     """Customer ids grouped by the person or company behind them."""
     return identities.customer_identity_groups(_ws(spark, location).staged("customers"))
