@@ -19,13 +19,18 @@ from mrrkit.operators.billing import DEFAULT_NOW, EXEMPT, LoadLimits
 from mrrkit.operators.staging import stage
 from mrrkit.plans.workspace import Workspace
 from mrrkit.sources.raw import read_source, source_path
-from mrrkit.sources.schemas import RAW_SCHEMAS
+from mrrkit.sources.schemas import FRESHNESS_TABLES, RAW_SCHEMAS
 from mrrkit.sources.sinks import is_directory, state_folder
+from mrrkit.streaming.alerts import add_tick, read_alerts, start_alert_stream
 from mrrkit.streaming.freshness import load_time_streams, read_freshness, start_freshness_stream
 from mrrkit.streaming.reports import RestatingReport
 from mrrkit.streaming.upserts import merge_customer_versions, merge_late_payments as merge_payments
 
 
+#: Noon: by then the load of the morning is overdue if it has not come.
+DEFAULT_TICK = DEFAULT_NOW + dt.timedelta(hours=12)
+
+
 def raw_stream(spark: SparkSession, location: str, table: str, max_files: int = 1000) -> DataFrame:
     """A raw table read as a file stream: every new file is a batch of new rows.
 
@@ -83,6 +88,23 @@ def streaming_source_freshness(
     return read_freshness(spark, state, now, limits, overrides)
 
 
+def silent_source_alerts(
+    spark: SparkSession, location: str, now: dt.datetime = DEFAULT_TICK,
+    limits: LoadLimits = LoadLimits(), overrides: dict[str, LoadLimits | None] = EXEMPT,
+) -> DataFrame:
+    """Raise an alert for each raw table that is silent at ``now``, and return all alerts so far.
+
+    Scheduled again with a later ``now``, the job raises only alerts that are new.
+    """
+    state = state_folder(spark, "silent_source_alerts", location)
+    clock = f"{state}/clock"
+    add_tick(spark, now, clock)
+    loads = {t: raw_stream(spark, location, t).select("loaded_at") for t in FRESHNESS_TABLES}
+    ticks = spark.readStream.schema("timestamp timestamp").option("maxFileAge", "36500d").parquet(clock)
+    start_alert_stream(loads, ticks, state, limits, overrides).awaitTermination()
+    return read_alerts(spark, state)
+
+
 def merge_late_payments(spark: SparkSession, location: str) -> DataFrame:
     """Bring the stored per-invoice collected table up to date with newly loaded payments."""
     table = f"{state_folder(spark, 'merge_late_payments', location)}/collected_per_invoice"
