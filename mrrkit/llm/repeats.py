@@ -17,7 +17,7 @@ neighbouring passages mostly share that name and travel together as one segment.
 
 Documents travel in as many groups as there are shuffle partitions
 (``spark.sql.shuffle.partitions``), and all that a group sends to a shard is packed
-in one row.
+in one row.  Texts and numbers travel compressed, as they make up nearly all that is shuffled.
 """
 
 from __future__ import annotations
@@ -31,11 +31,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm.texts import column
+from mrrkit.llm.texts import column, slices
 
 MATCH_BYTES = 50
-#: Length of the substrings whose hashes name a passage.
-NAME_BYTES = 16
+#: Length of the substrings whose hashes name a passage.  In a large corpus shorter ones often repeat by chance,
+#: and their segments are sent in vain; longer ones make more segments.
+NAME_BYTES = 24
 #: Passages in a segment, at most; longer runs of one name make several segments.
 SEGMENT_PASSAGES = 31
 SEGMENT_BYTES = SEGMENT_PASSAGES + MATCH_BYTES - 1
@@ -63,8 +64,10 @@ def passage_names(text: np.ndarray) -> np.ndarray:
     hashes ^= hashes >> np.uint64(29)
     hashes = hashes * _MIX[1] + eights[8 : 8 + n] * _MIX[2]
     hashes ^= hashes >> np.uint64(32)
-    hashes *= _MIX[1]
+    hashes = hashes * _MIX[1] + eights[16 : 16 + n] * _MIX[0]
     hashes ^= hashes >> np.uint64(29)
+    hashes *= _MIX[2]
+    hashes ^= hashes >> np.uint64(32)
     span, have = MATCH_BYTES - NAME_BYTES + 1, 1
     while have < span:
         step = min(have, span - have)
@@ -177,6 +180,56 @@ class RunLengthIndex:
         return found
 
 
+def _pack(values: np.ndarray | bytes) -> bytes:
+    """Compress bytes or integers; of integers the steps between neighbours, bytes of equal weight together."""
+    if isinstance(values, np.ndarray):
+        steps = np.diff(values, prepend=values.dtype.type(0))
+        values = steps.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(values, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+
+
+def _numbers(packed: bytes, kind: type) -> np.ndarray:
+    """The integers that were packed."""
+    planes = np.frombuffer(_unpack(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(kind).ravel(), dtype=kind)
+
+
+_DOCUMENTS = pa.schema([("part", pa.int32()), ("doc_ids", pa.binary()), ("sizes", pa.binary()), ("texts", pa.binary())])
+
+
+def _pack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The (part, doc_id, text) rows of each group, many in one row."""
+    for batch in batches:
+        for offset, length in slices(batch, batch.column(2)):
+            rows = batch.slice(offset, length)
+            parts, doc_ids = (rows.column(i).to_numpy() for i in (0, 1))
+            texts = [t or b"" for t in rows.column(2).to_pylist()]
+            out = {f.name: [] for f in _DOCUMENTS}
+            for part, of in _by_shard(parts):
+                out["part"].append(part)
+                out["doc_ids"].append(_pack(doc_ids[of]))
+                out["sizes"].append(_pack(np.array([len(texts[i]) for i in of], np.int64)))
+                out["texts"].append(_pack(b"".join([texts[i] for i in of])))
+            yield from _packed(out, _DOCUMENTS).to_batches()
+
+
+def _documents(packed: pa.Table) -> pa.Table:
+    """A group's (part, doc_id, text) rows."""
+    tables = []
+    for doc_ids, sizes, texts in zip(*(packed[c] for c in ("doc_ids", "sizes", "texts")), strict=True):
+        ends = np.cumsum(_numbers(sizes.as_py(), np.int64))
+        offsets = np.concatenate([np.zeros(1, np.int64), ends])
+        text = pa.Array.from_buffers(
+            pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(_unpack(texts.as_py()))])
+        part = pa.repeat(packed["part"][0], len(ends))
+        tables.append(pa.table({"part": part, "doc_id": _numbers(doc_ids.as_py(), np.int64), "text": text}))
+    return pa.concat_tables(tables)
+
+
 def _texts(table: pa.Table) -> Iterator[tuple[int, int, np.ndarray]]:
     """(number, id, bytes) of a group's documents, always in the same order."""
     for number, (doc_id, text) in enumerate(zip(table["doc_id"], table["text"], strict=True)):
@@ -231,16 +284,18 @@ def _send_names(table: pa.Table, shards: int) -> pa.Table:
         out["shard"].append(shard)
         out["part"].append(table["part"][0].as_py())
         # 32 bits within a shard; the few that agree by chance only make for more segments to compare.
-        out["names"].append(found[rows].astype(np.uint32).tobytes())
-        out["documents"].append(np.minimum(documents[rows], 2).astype(np.uint8).tobytes())
-        out["segments"].append(counts[rows].astype(np.uint32).tobytes())
+        short = found[rows].astype(np.uint32)
+        rows = rows[np.argsort(short)]
+        out["names"].append(_pack(np.sort(short)))
+        out["documents"].append(_pack(np.minimum(documents[rows], 2).astype(np.uint8)))
+        out["segments"].append(_pack(counts[rows].astype(np.uint32)))
     return _packed(out, _NAMES)
 
 
 def _repeated_names(table: pa.Table) -> pa.Table:
     """Of the names that groups sent to a shard, those that more than one document has, the common ones apart."""
     names, documents, counts = (
-        [np.frombuffer(n.as_buffer(), t) for n in table[c]]
+        [_numbers(n.as_py(), t) for n in table[c]]
         for c, t in (("names", np.uint32), ("documents", np.uint8), ("segments", np.uint32))
     )
     found, documents, counts = _totals(*map(np.concatenate, (names, documents, counts)))
@@ -248,15 +303,15 @@ def _repeated_names(table: pa.Table) -> pa.Table:
     out = {"shard": table["shard"].to_pylist(), "part": table["part"].to_pylist(), "names": [], "common": []}
     for sent in names:
         at = np.searchsorted(found, sent)
-        out["names"].append(np.unique(sent[repeated[at] & ~common[at]]).tobytes())
-        out["common"].append(np.unique(sent[repeated[at] & common[at]]).tobytes())
+        out["names"].append(_pack(np.unique(sent[repeated[at] & ~common[at]])))
+        out["common"].append(_pack(np.unique(sent[repeated[at] & common[at]])))
     return _packed(out, _REPEATED)
 
 
 def _keys(repeated: pa.Table, names: str) -> np.ndarray:
     """The names in a column of all shards, sorted, each with its shard before it."""
     keys = [
-        (np.uint64(shard) << np.uint64(32)) + np.frombuffer(sent.as_buffer(), np.uint32)
+        (np.uint64(shard) << np.uint64(32)) + _numbers(sent.as_py(), np.uint32)
         for shard, sent in zip(repeated["shard"].to_pylist(), repeated[names], strict=True)
     ]
     return np.sort(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
@@ -308,21 +363,21 @@ def _send_segments(docs: pa.Table, repeated: pa.Table, shards: int) -> pa.Table:
         local = np.searchsorted(rows, of[at]).astype(np.int32)
         out["shard"].append(shard)
         out["part"].append(docs["part"][0].as_py())
-        out["names"].append(names[rows].astype(np.uint32).tobytes())
-        out["bytes"].append(b"".join([texts[i] for i in rows]))
-        out["sizes"].append(np.array([len(texts[i]) for i in rows], np.uint8).tobytes())
-        out["documents"].append(documents[rows].tobytes())
-        out["segment"].append(np.where(segment[at] < 0, ~local, local).tobytes())
-        out["number"].append(number[at].tobytes())
-        out["start"].append(start[at].tobytes())
+        out["names"].append(_pack(names[rows].astype(np.uint32)))
+        out["bytes"].append(_pack(b"".join([texts[i] for i in rows])))
+        out["sizes"].append(_pack(np.array([len(texts[i]) for i in rows], np.uint8)))
+        out["documents"].append(_pack(documents[rows]))
+        out["segment"].append(_pack(np.where(segment[at] < 0, ~local, local)))
+        out["number"].append(_pack(number[at]))
+        out["start"].append(_pack(start[at]))
         for name in ("passages", "earliest", "distance"):
             out[name].append(None)
     passages = list(earliest)
     first, last = (np.fromiter(d.values(), np.int64, len(d)) for d in (earliest, latest))
     for shard, rows in _by_shard(np.fromiter((zlib.crc32(p) % shards for p in passages), np.int64, len(passages))):
         row = {
-            "shard": shard, "part": docs["part"][0].as_py(), "passages": b"".join([passages[i] for i in rows]),
-            "earliest": first[rows].tobytes(), "distance": (last - first)[rows].tobytes(),
+            "shard": shard, "part": docs["part"][0].as_py(), "passages": _pack(b"".join([passages[i] for i in rows])),
+            "earliest": _pack(first[rows]), "distance": _pack((last - first)[rows]),
         }
         for name, values in out.items():
             values.append(row.get(name))
@@ -347,19 +402,19 @@ def _index_pieces(names: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
 
 def _mark_passages(rows: list[dict], out: dict[str, list]) -> None:
     """Send single passages back to the groups that have them in a later document than the first."""
-    passages = [np.frombuffer(row["passages"], f"S{MATCH_BYTES}") for row in rows]
+    passages = [np.frombuffer(_unpack(row["passages"]), f"S{MATCH_BYTES}") for row in rows]
     found, of = np.unique(np.concatenate(passages), return_inverse=True)
     first = np.full(len(found), np.iinfo(np.int64).max)
-    np.minimum.at(first, of, np.frombuffer(b"".join([row["earliest"] for row in rows]), np.int64))
+    np.minimum.at(first, of, np.concatenate([_numbers(row["earliest"], np.int64) for row in rows]))
     firsts = np.split(first[of], np.cumsum([len(p) for p in passages])[:-1])
     for row, sent, first in zip(rows, passages, firsts, strict=True):
-        earliest, distance = (np.frombuffer(row[name], np.int64) for name in ("earliest", "distance"))
+        earliest, distance = (_numbers(row[name], np.int64) for name in ("earliest", "distance"))
         later = first < earliest + distance
         out["part"].append(row["part"])
         for name in ("number", "start", "marks"):
-            out[name].append(b"")
-        out["passages"].append(sent[later].tobytes())
-        out["earliest"].append(first[later].tobytes())
+            out[name].append(_pack(b""))
+        out["passages"].append(_pack(sent[later].tobytes()))
+        out["earliest"].append(_pack(first[later]))
 
 
 def _mark(table: pa.Table) -> pa.Table:
@@ -380,13 +435,13 @@ def _mark_segments(rows: list[dict], out: dict[str, list]) -> None:
     seen: dict[bytes, int] = {}
     names, documents, own, sent = [], [], [], []
     for row in rows:
-        sizes = np.frombuffer(row["sizes"], np.uint8)
+        sizes = _numbers(row["sizes"], np.uint8)
         ends = np.cumsum(sizes, dtype=np.int64)
-        whole = row["bytes"]
+        whole = _unpack(row["bytes"])
         ids = np.array([seen.setdefault(whole[a:b], len(seen)) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)])
         own.append(ids)
-        sent.append(np.frombuffer(row["documents"], np.int64))
-        names.append(np.frombuffer(row["names"], np.uint32))
+        sent.append(_numbers(row["documents"], np.int64))
+        names.append(_numbers(row["names"], np.uint32))
     ids, documents = np.concatenate(own), np.concatenate(sent)
     smallest = np.full(len(seen), np.iinfo(np.int64).max)
     np.minimum.at(smallest, ids, documents)
@@ -407,23 +462,28 @@ def _mark_segments(rows: list[dict], out: dict[str, list]) -> None:
     for row, ids, documents in zip(rows, own, sent, strict=True):
         marks = np.packbits(first[ids] < documents[:, None], axis=1, bitorder="little").view(np.uint32)[:, 0]
         whole = (np.uint64(1) << (sizes[ids] - MATCH_BYTES + 1).astype(np.uint64)) - np.uint64(1)
-        segment = np.frombuffer(row["segment"], np.int32)
+        segment = _numbers(row["segment"], np.int32)
         marked = np.where(segment < 0, whole.astype(np.uint32)[~segment], marks[segment])
         kept = marked > 0
         out["part"].append(row["part"])
-        out["number"].append(np.frombuffer(row["number"], np.int32)[kept].tobytes())
-        out["start"].append(np.frombuffer(row["start"], np.int32)[kept].tobytes())
-        out["marks"].append(marked[kept].tobytes())
-        out["passages"].append(b"")
-        out["earliest"].append(b"")
+        out["number"].append(_pack(_numbers(row["number"], np.int32)[kept]))
+        out["start"].append(_pack(_numbers(row["start"], np.int32)[kept]))
+        out["marks"].append(_pack(marked[kept]))
+        out["passages"].append(_pack(b""))
+        out["earliest"].append(_pack(b""))
+
+
+def _joined(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """All integers of a packed column."""
+    return np.concatenate([np.empty(0, kind), *(_numbers(p, kind) for p in packed.to_pylist())])
 
 
 class _SinglePassages:
     """Finds passages that were compared singly, wherever a text has them."""
 
     def __init__(self, marks: pa.Table):
-        passages = b"".join(marks["passages"].to_pylist())
-        earliest = np.frombuffer(b"".join(marks["earliest"].to_pylist()), np.int64).tolist()
+        passages = b"".join(map(_unpack, marks["passages"].to_pylist()))
+        earliest = _joined(marks["earliest"], np.int64).tolist()
         self.first = {passages[i * MATCH_BYTES : (i + 1) * MATCH_BYTES]: doc_id for i, doc_id in enumerate(earliest)}
         self.known = np.zeros(1 << 20, bool)
         if self.first:
@@ -451,11 +511,8 @@ def _cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
     ends = np.cumsum([len(t) for t in texts])
     whole = np.concatenate(texts)
     begins = np.zeros(len(whole) + 1, np.int32)
-    number, start, bits = (
-        np.frombuffer(b"".join(marks[c].to_pylist()), t)
-        for c, t in (("number", np.int32), ("start", np.int32), ("marks", np.uint8))
-    )
-    places, nth = np.nonzero(np.unpackbits(bits, bitorder="little").reshape(-1, 32))
+    number, start, bits = (_joined(marks[c], t) for c, t in (("number", np.int32), ("start", np.int32), ("marks", np.uint32)))
+    places, nth = np.nonzero(np.unpackbits(bits.view(np.uint8), bitorder="little").reshape(-1, 32))
     starts = ends - [len(t) for t in texts]
     begins[1 + starts[number[places]] + start[places] + nth] = 1
     singles = _SinglePassages(marks)
@@ -484,14 +541,16 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).cast("string").cast("binary").alias("text"))
-    rows = texts.where("doc_id IS NOT NULL").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int")).groupBy("part")
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).cast("int").alias("part")
+    rows = texts.where("doc_id IS NOT NULL").select(part, "doc_id", "text").mapInArrow(
+        _pack_documents, "part int, doc_ids binary, sizes binary, texts binary").groupBy("part")
     to_shard = "shard int, part int, names binary"
     repeated = (
-        rows.applyInArrow(lambda t: _send_names(t, groups), f"{to_shard}, documents binary, segments binary")
+        rows.applyInArrow(lambda t: _send_names(_documents(t), groups), f"{to_shard}, documents binary, segments binary")
         .groupBy("shard").applyInArrow(_repeated_names, f"{to_shard}, common binary")
     )
     sent = rows.cogroup(repeated.groupBy("part")).applyInArrow(
-        lambda docs, repeated: _send_segments(docs, repeated, groups),
+        lambda docs, repeated: _send_segments(_documents(docs), repeated, groups),
         f"{to_shard}, bytes binary, sizes binary, documents binary, segment binary, number binary, start binary, "
         "passages binary, earliest binary, distance binary",
     )
@@ -499,7 +558,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         _mark, "part int, number binary, start binary, marks binary, passages binary, earliest binary"
     )
     spans = "array<struct<start:long,end:long>>"
-    cut = rows.cogroup(marks.groupBy("part")).applyInArrow(_cut, f"doc_id long, kept binary, removed {spans}")
+    cut = rows.cogroup(marks.groupBy("part")).applyInArrow(
+        lambda docs, marks: _cut(_documents(docs), marks), f"doc_id long, kept binary, removed {spans}")
     # Rows without an id have nothing to be compared with, and would all be in one group.
     return cut.union(texts.where("doc_id IS NULL").select(
         "doc_id", F.coalesce("text", F.lit(b"")).alias("kept"), F.array().cast(spans).alias("removed")

@@ -171,6 +171,26 @@ def test_texts_without_an_id_stay_where_they_are(spark):
     assert max(Counter(r["task"] for r in found).values()) <= 1000
 
 
+def test_texts_of_common_words_send_little_to_the_shards():
+    """The texts are made up for this test: few words in ever new order, so hardly any passage repeats."""
+    draw, shards = random.Random(5), 4
+    words = ["".join(draw.choices("aeinorst", k=draw.randint(4, 9))) for _ in range(300)]
+    texts = [" ".join(draw.choices(words, k=150)).encode() for _ in range(6000)]
+    table = pa.table({"part": pa.array([i % shards for i in range(len(texts))], pa.int32()), "doc_id": range(len(texts)), "text": texts})
+
+    def dealt(tables, key):
+        rows = pa.concat_tables(tables)
+        return [rows.filter(pc.equal(rows[key], n)) for n in range(shards)]
+
+    packed = dealt([pa.Table.from_batches(repeats._pack_documents(iter(table.to_batches())))], "part")
+    parts = [repeats._documents(p) for p in packed]
+    assert sorted(t for p in parts for t in p["text"].to_pylist()) == sorted(texts)
+    names = dealt([repeats._send_names(p, shards) for p in parts], "shard")
+    repeated = dealt([repeats._repeated_names(n) for n in names], "part")
+    sent = [repeats._send_segments(p, r, shards) for p, r in zip(parts, repeated, strict=True)]
+    assert sum(t.nbytes for t in [*packed, *names, *repeated, *sent]) < sum(map(len, texts))
+
+
 def test_a_line_in_very_many_documents_is_dealt_over_all_shards(spark):
     draw, shards = random.Random(7), 8
     odd = lambda: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=40))
