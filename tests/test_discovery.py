@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from mrrkit.operators import discovery
 from mrrkit.operators.discovery import discover_keys_and_references
 from mrrkit.plans import jobs
 
@@ -57,6 +58,22 @@ def test_discovery_equals_a_full_search(spark, seed):
         assert len(found) == len(set(found)) and set(found) == plain_discovery(tables, *limits)
 
 
+def test_sets_that_share_most_rows_are_not_counted_in_full(spark, monkeypatch):
+    rows = spark.range(4000).selectExpr("id", "id % 40 AS a", "id % 50 AS b", "id % 60 AS c")
+    counted, shared_rows = [], discovery._shared_rows
+
+    def recorded(rows, sets, parts=1):
+        if parts == 1:
+            counted.extend(c for asked in sets.values() for c in asked)
+        return shared_rows(rows, sets, parts)
+
+    monkeypatch.setattr(discovery, "_shared_rows", recorded)
+    found = discovery.discover_keys_and_references({"made": rows}).collect()
+    assert [tuple(r) for r in found] == [("key", "made", "id", None, None, 0)]
+    # The key, and once the other columns together.
+    assert counted == [(0,), (1, 2, 3)]
+
+
 def test_raw_tables_show_their_declared_references(spark, data_dir):
     found = {tuple(r)[:5] for r in jobs.discover_keys_and_references(spark, str(data_dir / "sf0.01")).collect()}
     for key in (("subscriptions", "subscription_id"), ("customers", "customer_id"), ("plans", "plan_id"),
