@@ -11,8 +11,10 @@ Each check kind returns the offending rows (empty means pass):
 Checks never change or drop data.  Checks on one relation share one scan:
 all not-null columns of a table are tested in a single pass that explodes
 the names of the NULL columns, and all unique columns of a table in one
-aggregation keyed by (column, value).  Every aggregation is partial before
-its shuffle, so a hot value cannot overload one task.
+aggregation keyed by (column, value).  Aggregations are partial before their
+shuffle, so a hot value cannot overload one task.  Given a number of ``parts``,
+the ids of large tables are dealt over so many partitions instead: nearly all
+differ, so summing them first saves nothing, and a repeated one is only counted.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mrrkit.operators.partitions import deal
+
 # The declared checks, as relation -> columns.  Relation names are the staged
 # views plus the derived relations enrich_subscriptions, movement_events,
 # billed_ledger and collected_ledger.
@@ -88,6 +92,9 @@ RELATIONSHIPS: list[tuple[str, str, str, str]] = [
     ("collected_ledger", "subscription_id", "enrich_subscriptions", "subscription_id"),
 ]
 
+#: Relations that are short lists, so few values refer to them, each very often.
+CATALOGS = ("products", "plans", "discounts")
+
 UNIQUE_COMBINATIONS: list[tuple[str, list[str]]] = [
     ("billed_ledger", ["subscription_id", "billing_month"]),
     ("collected_ledger", ["subscription_id", "billing_month"]),
@@ -119,10 +126,12 @@ def check_accepted_values(df: DataFrame, column: str, values: list[str]) -> Data
     )
 
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+def check_relationship(
+    child: DataFrame, column: str, parent: DataFrame, key: str, parts: int | None = None
+) -> DataFrame:
     """Child rows whose non-NULL ``column`` matches no ``key`` of the parent."""
-    keys = parent.select(F.col(key).alias("__parent_key")).distinct()
-    return child.where(F.col(column).isNotNull()).join(
+    keys = deal(parent.select(F.col(key).alias("__parent_key")), parts, "__parent_key").distinct()
+    return deal(child.where(F.col(column).isNotNull()), parts, column).join(
         keys, F.col(column) == F.col("__parent_key"), "left_anti"
     )
 
@@ -167,9 +176,9 @@ def _as_text(df: DataFrame, column: str) -> F.Column:
     return F.col(column).cast("string")
 
 
-def duplicate_key_values(relations: Mapping[str, DataFrame]) -> DataFrame:
+def duplicate_key_values(relations: Mapping[str, DataFrame], parts: int | None = None) -> DataFrame:
     """One row per unique check and non-NULL value found in more than one row."""
-    parts = []
+    found = []
     for table, columns in UNIQUE_CHECKS.items():
         df = relations[table]
         pairs = F.explode(
@@ -180,16 +189,15 @@ def duplicate_key_values(relations: Mapping[str, DataFrame]) -> DataFrame:
                 ]
             )
         ).alias("kv")
-        parts.append(
-            df.select(pairs)
-            .select("kv.column_name", "kv.value")
-            .where(F.col("value").isNotNull())
+        values = df.select(pairs).select("kv.column_name", "kv.value").where(F.col("value").isNotNull())
+        found.append(
+            deal(values, None if table in CATALOGS else parts, "column_name", "value")
             .groupBy("column_name", "value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") > 1)
             .select(F.lit(table).alias("table_name"), "column_name", "value", "occurrences")
         )
-    return _union(parts)
+    return _union(found)
 
 
 def accepted_value_violations(
@@ -210,19 +218,21 @@ def accepted_value_violations(
     return _union(parts)
 
 
-def orphan_references(relations: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_references(relations: Mapping[str, DataFrame], parts: int | None = None) -> DataFrame:
     """One row per relationship check and child row pointing at no parent."""
-    parts = []
+    found = []
     for child, column, parent, key in RELATIONSHIPS:
-        parts.append(
-            check_relationship(relations[child], column, relations[parent], key).select(
+        found.append(
+            check_relationship(
+                relations[child], column, relations[parent], key, None if parent in CATALOGS else parts
+            ).select(
                 F.lit(child).alias("table_name"),
                 F.lit(column).alias("column_name"),
                 F.lit(parent).alias("parent_table"),
                 F.col(column).cast("bigint").alias("key_value"),
             )
         )
-    return _union(parts)
+    return _union(found)
 
 
 def grain_violations(relations: Mapping[str, DataFrame]) -> DataFrame:
@@ -261,9 +271,10 @@ _CHECK_ROW = "table_name string, check_type string, column_names string, value s
 
 
 def _value_check_rows(
-    table: str, df: DataFrame, accepted: Mapping[tuple[str, str], list[str]]
+    table: str, df: DataFrame, accepted: Mapping[tuple[str, str], list[str]],
+    kinds: tuple[str, ...] = ("not_null", "unique", "accepted_values"),
 ) -> DataFrame | None:
-    """(table, check, column, value) rows for every not-null, unique and accepted check.
+    """(table, check, column, value) rows for every not-null, unique and accepted check of the given kinds.
 
     Not-null checks emit one row per NULL cell (value ''); unique checks one
     row per non-NULL value; accepted-values checks one row per value outside
@@ -281,6 +292,7 @@ def _value_check_rows(
             domain = ", ".join(_sql_string(v) for v in values)
             items.append(("accepted_values", c,
                           f"CASE WHEN `{c}` NOT IN ({domain}) THEN CAST(`{c}` AS STRING) END"))
+    items = [item for item in items if item[0] in kinds]
     if not items:
         return None
     cells = ", ".join(
@@ -302,6 +314,7 @@ def quality_report(
     spark: SparkSession,
     relations: Mapping[str, DataFrame],
     accepted: Mapping[tuple[str, str], list[str]] = ACCEPTED_VALUES,
+    parts: int | None = None,
 ) -> DataFrame:
     """One row per declared check with its failure count and pass/fail status.
 
@@ -321,12 +334,19 @@ def quality_report(
       keys (reduced to row counts per key) and parent keys: a child key
       whose group has no parent row is an orphan.  A child whose grain is
       also checked reuses that aggregation, so each ledger is computed once.
+
+    With ``parts``, unique values and keys are dealt over so many partitions.
     """
-    stacked = [rows for table in relations
-               if (rows := _value_check_rows(table, relations[table], accepted)) is not None]
-    per_value = _union(stacked).groupBy("table_name", "check_type", "column_names", "value").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    def counted_values(number: int | None, *kinds: str) -> DataFrame:
+        stacked = [rows for table in relations
+                   if (rows := _value_check_rows(table, relations[table], accepted, kinds)) is not None]
+        return deal(_union(stacked), number, "value").groupBy("table_name", "check_type", "column_names", "value").agg(
+            F.count(F.lit(1)).alias("n"))
+
+    if parts is None:
+        per_value = counted_values(None, "not_null", "unique", "accepted_values")
+    else:
+        per_value = counted_values(None, "not_null", "accepted_values").unionByName(counted_values(parts, "unique"))
     counted = F.when(F.col("check_type") == "not_null", F.col("n")).when(
         F.col("check_type") == "unique", (F.col("n") > 1).cast("long")
     ).otherwise(F.lit(1))
@@ -334,14 +354,14 @@ def quality_report(
         F.sum(counted).alias("failures")
     )
 
-    tuples = _union([
+    tuples = deal(_union([
         relations[t].select(
             F.lit(t).alias("table_name"), F.col(a).cast("bigint").alias("k1"),
             _as_text(relations[t], b).alias("k2"),
             (F.col("ledger_rows") if "ledger_rows" in relations[t].columns else F.lit(1)).cast("bigint").alias("n"),
         )
         for t, (a, b) in UNIQUE_COMBINATIONS
-    ]).groupBy("table_name", "k1", "k2").agg(F.sum("n").alias("n"))
+    ]), parts, "k1", "k2").groupBy("table_name", "k1", "k2").agg(F.sum("n").alias("n"))
     names = {t: ",".join(cols) for t, cols in UNIQUE_COMBINATIONS}
     grain_failures = tuples.groupBy("table_name").agg(
         F.count_if(F.col("n") > 1).alias("failures")
@@ -358,6 +378,8 @@ def quality_report(
         if grain_first_keys.get(child) == column:
             child_keys = tuples.where(F.col("table_name") == child).select(
                 F.col("k1").alias("key"), "n")
+        elif parts is not None and parent not in CATALOGS:
+            child_keys = relations[child].select(F.col(column).cast("bigint").alias("key"), F.lit(1).cast("bigint").alias("n"))
         else:
             child_keys = relations[child].groupBy(F.col(column).cast("bigint").alias("key")).agg(
                 F.count(F.lit(1)).alias("n"))
@@ -366,7 +388,7 @@ def quality_report(
         sides.append(relations[parent].select(
             F.lit(i).alias("check"), F.col(key).cast("bigint").alias("key"),
             F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("is_parent")))
-    per_key = _union(sides).groupBy("check", "key").agg(
+    per_key = deal(_union(sides), parts, "key").groupBy("check", "key").agg(
         F.sum("n").alias("n"), F.bool_or("is_parent").alias("has_parent"))
     orphan_counts = per_key.where(~F.col("has_parent")).groupBy("check").agg(
         F.sum("n").alias("failures"))
