@@ -32,7 +32,7 @@ def location(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.orphan_references, jobs.data_quality_report,
+    jobs.duplicate_key_values, jobs.orphan_references, jobs.data_quality_report,
 ])
 def test_more_rows_get_more_partitions_and_the_same_result(spark, location, monkeypatch, job):
     dealt = []
