@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.periods import DEFAULT_AS_OF, as_date
 from mrrkit.operators import billing, movements, quality
+from mrrkit.operators.partitions import deal
 from mrrkit.operators.reports import DIMS
 from mrrkit.operators.staging import STAGED_COLUMNS
+from mrrkit.plans.workspace import Workspace
 from mrrkit.sources.raw import read_table, register_sources
 from mrrkit.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from mrrkit.sources.sinks import (
@@ -50,7 +52,12 @@ def _monthly(amount: str) -> str:
     return f"CASE billing_type WHEN 'yearly' THEN {amount} / 12 WHEN 'monthly' THEN {amount} END"
 
 
-def _ledger_view(target: str, as_of: dt.date, matches: str, amounts: dict[str, str]) -> str:
+def _dealt(parts: int | None, *keys: str) -> str:
+    """A hint that deals the rows of a SELECT by their keys over ``parts`` partitions."""
+    return "" if parts is None else f"/*+ REPARTITION({parts}, {', '.join(keys)}) */ "
+
+
+def _ledger_view(target: str, as_of: dt.date, matches: str, amounts: dict[str, str], parts: int | None) -> str:
     """Live subscription months with their matches; months without one are added by an anti join.
 
     A left join could not split a subscription month with very many matches.
@@ -65,7 +72,8 @@ spine AS (
     SELECT *, explode(sequence(first_month, last_month, INTERVAL 1 MONTH)) AS billing_month
     FROM periods WHERE first_month <= last_month),
 months AS (
-    SELECT *, CASE billing_type WHEN 'monthly' THEN billing_month WHEN 'yearly' THEN add_months(
+    SELECT {_dealt(parts, 'subscription_id', 'match_month')}*,
+        CASE billing_type WHEN 'monthly' THEN billing_month WHEN 'yearly' THEN add_months(
         first_month, 12 * CAST(floor(months_between(billing_month, first_month) / 12) AS INT)) END AS match_month
     FROM spine),
 matches AS ({matches}),
@@ -79,21 +87,28 @@ ledger AS (
 SELECT {columns} FROM ledger"""
 
 
-def view_definitions(source: str, target: str, as_of: dt.date | str = DEFAULT_AS_OF) -> dict[str, str]:
-    """The SQL of the twelve views, each after those that it reads."""
-    invoices = f"""SELECT subscription_id, trunc(invoice_date, 'month') AS invoice_month, invoice_id, invoice_status,
-           amount_due AS amount FROM {target}.stg__invoices"""
-    paid = f"""SELECT i.subscription_id, trunc(i.invoice_date, 'month') AS invoice_month, i.invoice_id, i.invoice_status,
-           p.amount
-    FROM (SELECT invoice_id, sum(amount_paid) AS amount FROM {target}.stg__payments
-          WHERE payment_status = 'success' GROUP BY invoice_id) p
-    JOIN {target}.stg__invoices i ON p.invoice_id = i.invoice_id"""
+def view_definitions(
+    source: str, target: str, as_of: dt.date | str = DEFAULT_AS_OF, parts: int | None = None
+) -> dict[str, str]:
+    """The SQL of the twelve views, each after those that it reads.
+
+    With ``parts``, the ledgers deal their large tables over so many partitions.
+    """
+    by_month, by_invoice = _dealt(parts, "subscription_id", "invoice_month"), _dealt(parts, "invoice_id")
+    invoices = f"""SELECT {by_month}subscription_id, trunc(invoice_date, 'month') AS invoice_month, invoice_id,
+           invoice_status, amount_due AS amount FROM {target}.stg__invoices"""
+    paid = f"""SELECT {by_month}i.subscription_id, trunc(i.invoice_date, 'month') AS invoice_month, i.invoice_id,
+           i.invoice_status, p.amount
+    FROM (SELECT invoice_id, sum(amount_paid) AS amount
+          FROM (SELECT {by_invoice}invoice_id, amount_paid FROM {target}.stg__payments WHERE payment_status = 'success')
+          GROUP BY invoice_id) p
+    JOIN (SELECT {by_invoice}* FROM {target}.stg__invoices) i ON p.invoice_id = i.invoice_id"""
     return {f"stg__{table}": _staged_view(source, table) for table in RAW_TABLES} | {
         "int__subscription_plan_join": _enriched_view(target),
         "int__mrr_join": _ledger_view(target, as_date(as_of), invoices, {
-            "gross_monthly_amount": "plan_price", "net_monthly_amount": "amount"}),
+            "gross_monthly_amount": "plan_price", "net_monthly_amount": "amount"}, parts),
         "int__subscription_payments_join": _ledger_view(target, as_date(as_of), paid, {
-            "collected_monthly_amount": "amount"}),
+            "collected_monthly_amount": "amount"}, parts),
     }
 
 
@@ -119,7 +134,8 @@ def build_revenue_warehouse(
         register_sources(spark, location, source_database)
     target = target_database or default_database("warehouse", location)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target}")
-    views = view_definitions(source_database, target, as_of)
+    parts = Workspace(spark, location, as_of, database=source_database).sized().parts
+    views = view_definitions(source_database, target, as_of, parts)
     for name, query in views.items():
         spark.sql(f"CREATE OR REPLACE VIEW {target}.{name} AS {query}")
 
@@ -131,7 +147,8 @@ def build_revenue_warehouse(
         rows = spark.table(f"{target}.{view}")
         sums = [F.sum(c).alias(c) for c in rows.columns if c.endswith("_amount")]
         return cut_lineage(
-            rows.groupBy(*DIMS, "subscription_id").agg(*sums, F.count(F.lit(1)).alias("ledger_rows")), f"{cuts}/{view}")
+            deal(rows, parts, "subscription_id").groupBy(*DIMS, "subscription_id").agg(
+                *sums, F.count(F.lit(1)).alias("ledger_rows")), f"{cuts}/{view}")
 
     def report(ledger: DataFrame, amount: str, name: str) -> DataFrame:
         return ledger.groupBy(*DIMS).agg(F.sum(amount).alias(name))
@@ -155,7 +172,7 @@ def build_revenue_warehouse(
         models = {name: ledgers[name] if name in ledgers else spark.table(f"{target}.{name}") for name in views} | tables
         sources = {name: read_table(spark, source_database, name) for name in RAW_TABLES}
 
-        checks = quality.quality_report(spark, {name: models[model] for name, model in CHECKED_MODELS.items()})
+        checks = quality.quality_report(spark, {name: models[model] for name, model in CHECKED_MODELS.items()}, parts=parts)
         published = F.create_map(*[F.lit(x) for pair in CHECKED_MODELS.items() for x in pair])
         failed = checks.groupBy(published[F.col("table_name")].alias("relation_name")).agg(
             F.count_if(F.col("status") == "fail").alias("failed"))

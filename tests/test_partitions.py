@@ -7,7 +7,7 @@ import pytest
 from conftest import CASE_PLANS, M30, WEEKLY7, Y300, inv, pay, raw_frame, sub
 
 from mrrkit.operators import partitions
-from mrrkit.plans import jobs
+from mrrkit.plans import jobs, warehouse
 
 # Invented rows, with repeated ids, ids that refer to nothing and nulls.
 ROWS = {
@@ -32,7 +32,7 @@ def location(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.duplicate_key_values, jobs.orphan_references, jobs.data_quality_report,
+    jobs.duplicate_key_values, jobs.orphan_references, jobs.data_quality_report, warehouse.build_revenue_warehouse,
 ])
 def test_more_rows_get_more_partitions_and_the_same_result(spark, location, monkeypatch, job):
     dealt = []
