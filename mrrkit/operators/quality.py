@@ -235,20 +235,20 @@ def orphan_references(relations: Mapping[str, DataFrame], parts: int | None = No
     return _union(found)
 
 
-def grain_violations(relations: Mapping[str, DataFrame]) -> DataFrame:
+def grain_violations(relations: Mapping[str, DataFrame], parts: int | None = None) -> DataFrame:
     """One row per combination check and key tuple found in more than one row."""
-    parts = []
+    found = []
     for table, (first, second) in UNIQUE_COMBINATIONS:
         df = relations[table]
-        parts.append(
-            check_unique_combination(df, [first, second]).select(
+        found.append(
+            check_unique_combination(deal(df.select(first, second), parts, first, second), [first, second]).select(
                 F.lit(table).alias("table_name"),
                 F.col(first).cast("bigint").alias("subscription_id"),
                 _as_text(df, second).alias("second_key"),
                 "occurrences",
             )
         )
-    return _union(parts)
+    return _union(found)
 
 
 def declared_checks(

@@ -32,7 +32,8 @@ def location(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    jobs.duplicate_key_values, jobs.orphan_references, jobs.data_quality_report, warehouse.build_revenue_warehouse,
+    jobs.duplicate_key_values, jobs.orphan_references, jobs.grain_violations, jobs.data_quality_report,
+    warehouse.build_revenue_warehouse,
 ])
 def test_more_rows_get_more_partitions_and_the_same_result(spark, location, monkeypatch, job):
     dealt = []
